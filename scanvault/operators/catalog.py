@@ -101,8 +101,10 @@ def pending_series(patients: DataFrame, studies: DataFrame, series: DataFrame,
 
 
 def next_batch(worklist: DataFrame, n: int = 1) -> DataFrame:
-    """The next ``n`` series of a worklist in a fixed order (UID, then series_id)."""
-    return worklist.orderBy("seriesinstanceuid", "series_id").limit(n)
+    """The next ``n`` series of a worklist in a fixed order: UID in binary order (a
+    missing UID last), then series_id. A top-``n`` sort, so no full ordering of the
+    worklist is shuffled."""
+    return worklist.orderBy(F.col("seriesinstanceuid").asc_nulls_last(), F.col("series_id")).limit(n)
 
 
 INVENTORY_STUDY_COLUMNS = ("studyid", "patient_id", "study_datetime", "studyinstanceuid",

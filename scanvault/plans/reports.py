@@ -81,11 +81,16 @@ def reused_study_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def studies_extract_export(spark: SparkSession, tables_dir: str,
                            path: str | None = None) -> DataFrame:
-    """Write the five-column studies extract of the catalog as CSV and return it."""
+    """Write the five-column studies extract of the catalog as CSV and return its rows.
+
+    The returned rows carry the catalog values unchanged; the CSV holds the same rows
+    in text form (NULL and '' are both an empty field there, and datetimes keep
+    whole seconds).
+    """
     extract = csv.studies_extract(Tables(spark, tables_dir).study_catalog)
     target = path or new_output_dir(spark, "studies_extract") + ".csv"
     csv.write_csv(extract, target)
-    return csv.read_csv(spark, target, csv.STUDIES_EXTRACT)
+    return extract
 
 
 def study_id_diagnosis(spark: SparkSession, tables_dir: str, extract: str | None = None,
