@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _local_work_dir: str | None = None
+_shipped: set = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "scanvault",
@@ -72,3 +73,28 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` that no earlier run has used."""
     return f"{work_dir(spark)}/scanvault/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's executors.
+
+    Jobs that run Python on executors (file reading and writing) call this; a zip
+    of the package is added once per Spark context with ``addPyFile``. Where the
+    package is installed on every node already, the extra copy is harmless.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="scanvault-code-")
+    archive = os.path.join(folder, "scanvault.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(key)
