@@ -29,15 +29,18 @@ SERIES_DOUBLE_COLUMNS = ("slice_thickness", "spacing_between_slices", "kvp")
 DEFAULT_ALLOW = ("QAPHANTOM-01",)
 
 
-def matching_responses(feed: DataFrame, status: str = "status", seq: str = "seq") -> DataFrame:
+def matching_responses(feed: DataFrame, status: str = "status", seq: str = "seq",
+                       dedupe: bool = True) -> DataFrame:
     """Responses that carry a match, each delivered row once.
 
     Rows sharing ``seq`` are whole copies, so deduplicating on ``seq`` alone is exact
-    and shuffles one narrow key instead of every column.
+    and shuffles one narrow key instead of every column. Callers that go on to keep
+    the newest row per key pass ``dedupe=False``: copies are identical, so that
+    reduction already keeps one of them, and the extra shuffle is saved.
     """
     if status in feed.columns:
         feed = feed.filter(is_matching(status))
-    return feed.dropDuplicates([seq])
+    return feed.dropDuplicates([seq]) if dedupe else feed
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] | str, order: str = "seq") -> DataFrame:
@@ -99,7 +102,7 @@ def cohort_patients(patient_feed: DataFrame, allow: Iterable[str] = DEFAULT_ALLO
 def kept_patients(patient_feed: DataFrame, allow: Iterable[str] = DEFAULT_ALLOW) -> DataFrame:
     """Newest matching response per cohort patient: the rows a patient sync applies."""
     rows = matching_responses(patient_feed.select("seq", "status", "patient_id", "patient_name",
-                                                  "patient_sex"))
+                                                  "patient_sex"), dedupe=False)
     rows = rows.filter(~is_blank("patient_id") & in_cohort("patient_id", allow)).drop("status")
     return latest_per_key(rows, "patient_id")
 
@@ -125,7 +128,10 @@ def kept_study_rows(study_feed: DataFrame, patients: DataFrame) -> DataFrame:
 
 def kept_studies(study_feed: DataFrame, patients: DataFrame) -> DataFrame:
     """Newest kept study response per study instance UID."""
-    return latest_per_key(kept_study_rows(study_feed, patients), "studyinstanceuid")
+    rows = matching_responses(study_rows(study_feed), dedupe=False).drop("status")
+    rows, _ = require_keys(rows, REQUIRED_KEYS["study"])
+    rows = rows.join(patients.select("patient_id"), "patient_id", "left_semi")
+    return latest_per_key(rows, "studyinstanceuid")
 
 
 def studies_of_catalogued_patients(study_feed: DataFrame, patients: DataFrame) -> DataFrame:
@@ -162,7 +168,7 @@ def typed_series(series_feed: DataFrame) -> DataFrame:
 
 def latest_series_responses(series_feed: DataFrame) -> DataFrame:
     """Newest matching response per series instance UID, feed columns unchanged."""
-    rows = matching_responses(series_feed).filter(~is_blank("seriesinstanceuid"))
+    rows = matching_responses(series_feed, dedupe=False).filter(~is_blank("seriesinstanceuid"))
     return latest_per_key(rows, "seriesinstanceuid")
 
 
@@ -171,7 +177,7 @@ def kept_series(series_feed: DataFrame, studies: DataFrame) -> DataFrame:
 
     The parent's ``studyid`` is attached; statuses are not part of a feed row.
     """
-    rows = matching_responses(series_feed).filter(~is_blank("seriesinstanceuid"))
+    rows = matching_responses(series_feed, dedupe=False).filter(~is_blank("seriesinstanceuid"))
     rows = rows.join(studies.select("studyinstanceuid", "studyid"), "studyinstanceuid")
     latest = latest_per_key(rows.drop("status"), "seriesinstanceuid")
     return typed_series(latest)
