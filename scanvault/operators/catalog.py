@@ -23,14 +23,24 @@ def catalogued_studies(studies: DataFrame, patients: DataFrame) -> DataFrame:
     return studies.join(patients.select("patient_id"), "patient_id", "left_semi")
 
 
-def hierarchy(patients: DataFrame, studies: DataFrame, series: DataFrame) -> DataFrame:
-    """One row per series with its study and patient; unmatched series are left out."""
+def hierarchy(patients: DataFrame, studies: DataFrame, series: DataFrame,
+              on: str = "studyinstanceuid") -> DataFrame:
+    """One row per series with its study and patient; unmatched series are left out.
+
+    ``on="studyid"`` joins series to studies on the site StudyID instead, as older
+    catalogs did; a reused StudyID then pairs a series with every study carrying it,
+    which is how repeated IDs multiply rows (see ``reused_study_ids``).
+    """
     st = catalogued_studies(studies.select("studyinstanceuid", "studyid", "patient_id"), patients)
-    return (series.select("series_id", "seriesinstanceuid", "studyinstanceuid",
-                          "download_status", "validation")
-            .join(st, "studyinstanceuid")
-            .select("series_id", "seriesinstanceuid", "studyinstanceuid", "studyid",
-                    "patient_id", "download_status", "validation"))
+    cols = ["series_id", "seriesinstanceuid", "studyinstanceuid", "download_status", "validation"]
+    if on == "studyid":
+        se = series.select(*cols, F.col("studyid").alias("_series_studyid"))
+        j = se.join(st.withColumnRenamed("studyinstanceuid", "_study_uid"),
+                    F.col("_series_studyid") == F.col("studyid"))
+    else:
+        j = series.select(*cols).join(st, "studyinstanceuid")
+    return j.select("series_id", "seriesinstanceuid", "studyinstanceuid", "studyid",
+                    "patient_id", "download_status", "validation")
 
 
 def _series_counts_per_patient(patients: DataFrame, studies: DataFrame, series: DataFrame,
