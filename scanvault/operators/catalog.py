@@ -140,11 +140,30 @@ def inventory(patients: DataFrame, studies: DataFrame, series: DataFrame) -> Dat
                          *[f"Series__{c}" for c in INVENTORY_SERIES_COLUMNS])
 
 
+def inventory_order() -> list:
+    """Patient, study UID and series UID (NULLs first), then series id."""
+    return [F.col("patient_id").asc_nulls_first(),
+            F.col("Studies__studyinstanceuid").asc_nulls_first(),
+            F.col("Series__seriesinstanceuid").asc_nulls_first(),
+            F.col("Series__series_id").asc_nulls_first()]
+
+
 def order_inventory(inv: DataFrame) -> DataFrame:
-    return inv.orderBy(F.col("patient_id").asc_nulls_first(),
-                       F.col("Studies__studyinstanceuid").asc_nulls_first(),
-                       F.col("Series__seriesinstanceuid").asc_nulls_first(),
-                       F.col("Series__series_id").asc_nulls_first())
+    return inv.orderBy(*inventory_order())
+
+
+def first_inventory_rows(inv: DataFrame, cap: int | None) -> DataFrame:
+    """The first ``cap`` inventory rows in inventory order (all rows when None).
+
+    A large cap is not taken with a top-k sort (every task would keep ``cap`` rows
+    and one task would merge them all): rows get their dense position from
+    range-partitioned counts and those past the cap are filtered out in parallel.
+    """
+    if cap is None:
+        return order_inventory(inv)
+    from scanvault.operators.merge import with_positions
+    placed = with_positions(inv, inventory_order(), "_pos")
+    return order_inventory(placed.filter(F.col("_pos") <= F.lit(cap)).drop("_pos"))
 
 
 def study_id_counts(studies: DataFrame, column: str = "studyid") -> DataFrame:

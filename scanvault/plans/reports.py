@@ -57,9 +57,7 @@ def inventory_export(spark: SparkSession, tables_dir: str, now=RUN_CLOCK, folder
     rows nothing is written and the last snapshot stays. Older snapshots are left in
     place; ``csv.older_snapshots`` lists them for the operator to retire.
     """
-    inv = catalog.order_inventory(catalog.inventory(*_levels(spark, tables_dir)))
-    if cap is not None:
-        inv = inv.limit(cap)
+    inv = catalog.first_inventory_rows(catalog.inventory(*_levels(spark, tables_dir)), cap)
     target = folder or new_output_dir(spark, "inventory")
     if cap is None:
         if not inv.isEmpty():

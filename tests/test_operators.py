@@ -185,3 +185,18 @@ def test_latest_transfer_event_wins_by_event_time(spark):
     hours = transfers.throughput_hourly(log).collect()
     assert sorted((r.hour, r.series_completed, r.files_received) for r in hours) == [
         (t0, 1, 1), (t0 + dt.timedelta(hours=1), 1, 3)]
+
+
+def test_inventory_cap_takes_first_rows_in_order(spark):
+    p = _patients(spark, ["P2", "P1", "P3"])
+    st = _studies(spark, [("U1", "S1", "P1"), ("U2", "S2", "P1"), ("U3", "S3", "P3")])
+    se = _series(spark, [(1, "U1", "b", None, 1, None, None), (2, "U1", "a", None, 1, None, None),
+                         (3, "U2", None, None, 1, None, None)])
+    inv = catalog.inventory(p, st, se)
+    ordered = [(r.patient_id, r.Studies__studyinstanceuid, r.Series__seriesinstanceuid)
+               for r in catalog.order_inventory(inv).collect()]
+    assert ordered[:3] == [("P1", "U1", "a"), ("P1", "U1", "b"), ("P1", "U2", None)]
+    for cap in (0, 2, 4, 100):
+        got = [(r.patient_id, r.Studies__studyinstanceuid, r.Series__seriesinstanceuid)
+               for r in catalog.first_inventory_rows(inv, cap).collect()]
+        assert got == ordered[:cap]
