@@ -73,3 +73,32 @@ def throughput_hourly(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("series_completed"),
                  F.coalesce(F.sum("files_received"), F.lit(0)).cast("bigint")
                  .alias("files_received")))
+
+
+def transfer_durations(log: DataFrame) -> DataFrame:
+    """How long each series' winning transfer took.
+
+    For every series whose latest event is a completion: the latest start logged at
+    or before that completion (ties by event id), its worker, and the hours between
+    them (NULL when no start was logged). An as-of match written as two grouped
+    reductions per series, so no series' events are gathered in one place beyond
+    one row per task before the shuffle.
+    """
+    done = (latest_events(log).filter(F.col("status") == F.lit(COMPLETE))
+            .select("seriesinstanceuid", F.col("logged_at").alias("completed_at"),
+                    F.col("event_id").alias("_done_id"), F.col("worker").alias("completed_by"),
+                    "files_received"))
+    starts = (log.filter(F.col("status") == F.lit(IN_PROGRESS))
+              .select("seriesinstanceuid", "logged_at", "event_id", "worker")
+              .join(done.select("seriesinstanceuid", "completed_at", "_done_id"), "seriesinstanceuid")
+              .filter((F.col("logged_at") < F.col("completed_at"))
+                      | ((F.col("logged_at") == F.col("completed_at"))
+                         & (F.col("event_id") < F.col("_done_id"))))
+              .groupBy("seriesinstanceuid")
+              .agg(F.max_by(F.struct("logged_at", "worker"), F.struct("logged_at", "event_id"))
+                   .alias("_s")))
+    j = done.join(starts, "seriesinstanceuid", "left")
+    hours = F.timestamp_diff("MICROSECOND", F.col("_s.logged_at"), F.col("completed_at")) / F.lit(3.6e9)
+    return j.select("seriesinstanceuid", F.col("_s.logged_at").alias("started_at"), "completed_at",
+                    F.col("_s.worker").alias("started_by"), "completed_by", "files_received",
+                    hours.cast("double").alias("hours"))
