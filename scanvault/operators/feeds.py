@@ -158,11 +158,10 @@ def typed_series(series_feed: DataFrame) -> DataFrame:
             cols.append(parse_int(c).alias(c))
         elif c in SERIES_DOUBLE_COLUMNS:
             cols.append(parse_double(c).alias(c))
-        elif c in ("series_date", "series_time"):
-            continue
-        else:
+        elif c == "series_date":
+            cols.append(dicom_datetime("series_date", "series_time").alias("series_datetime"))
+        elif c != "series_time":
             cols.append(F.col(c))
-    cols.insert(4, dicom_datetime("series_date", "series_time").alias("series_datetime"))
     return series_feed.select(*cols)
 
 
