@@ -61,7 +61,7 @@ def patient_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
     write the next version. Rerunning with the same ``now`` gives the same table."""
     t = Tables(spark, tables_dir)
     nxt = merge.upsert_patients(t.patient_catalog, feeds.kept_patients(t.patient_feed, allow), now)
-    return write_version(nxt, out or new_output_dir(spark, "patient_catalog"))
+    return write_version(nxt, out or new_output_dir(spark, "patient_catalog"), ("patient_id",))
 
 
 def study_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
@@ -76,7 +76,7 @@ def study_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
     target = out or new_output_dir(spark, "study_catalog")
     write_csv(studies_extract(rows), extract or f"{target}-extract.csv")
     nxt = merge.upsert_studies(t.study_catalog, feeds.latest_per_key(rows, "studyinstanceuid"), now)
-    return write_version(nxt, target)
+    return write_version(nxt, target, ("patient_id", "studyinstanceuid"))
 
 
 def series_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
@@ -89,7 +89,8 @@ def series_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
     current = t.series_catalog
     upserted = merge.upsert_series(current, feeds.kept_series(t.series_feed, t.study_catalog), now)
     nxt = merge.assign_series_ids(upserted, current)
-    return write_version(nxt, out or new_output_dir(spark, "series_catalog"))
+    return write_version(nxt, out or new_output_dir(spark, "series_catalog"),
+                         ("studyinstanceuid", "seriesinstanceuid"))
 
 
 def series_catalog_audit_stamps(spark: SparkSession, tables_dir: str, now=RUN_CLOCK) -> DataFrame:

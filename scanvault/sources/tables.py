@@ -39,11 +39,15 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
 
-def write_version(df: DataFrame, path: str) -> DataFrame:
+def write_version(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Write one table version to ``path`` (a fresh folder) and return it read back.
 
     Reading the written files back cuts the lineage, so later steps start from the
-    stored version rather than recomputing the plan that made it.
+    stored version rather than recomputing the plan that made it. ``sort_by`` sorts
+    rows inside each task (no shuffle), so Parquet min/max statistics let later
+    lookups on those columns skip row groups.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
