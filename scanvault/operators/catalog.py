@@ -242,28 +242,35 @@ def constraint_violations(patients: DataFrame, studies: DataFrame, series: DataF
 
 
 def cascade_delete(patients: DataFrame, studies: DataFrame, series: DataFrame,
-                   ids: Iterable[str]) -> dict[str, DataFrame]:
+                   ids) -> dict[str, DataFrame]:
     """Remove patients and everything under them.
 
+    ``ids`` is a list of patient IDs or a DataFrame with a ``patient_id`` column (for
+    long lists, which then travel as a join instead of an inlined ``IN`` list).
     Returns the next versions (``patients``, ``studies``, ``series``) and ``removed``,
-    one row per removed row (``table_name``, ``row_key``). The id list is a small
-    driver-side parameter; the removed studies are found with a join.
+    one row per removed row (``table_name``, ``row_key``).
     """
-    ids = list(ids)
-    gone_p = F.col("patient_id").isin(*ids) if ids else F.lit(False)
-    removed_studies = studies.filter(gone_p).select("studyinstanceuid")
-    removed_series = series.join(removed_studies, "studyinstanceuid", "left_semi")
-    removed = (patients.filter(gone_p)
-               .select(F.lit("patient").alias("table_name"), F.col("patient_id").alias("row_key"))
-               .unionByName(studies.filter(gone_p).select(
-                   F.lit("study").alias("table_name"), F.col("studyinstanceuid").alias("row_key")))
-               .unionByName(removed_series.select(
-                   F.lit("series").alias("table_name"),
-                   F.col("series_id").cast("string").alias("row_key"))))
+    if isinstance(ids, DataFrame):
+        gone = ids.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    else:
+        spark = patients.sparkSession
+        gone = spark.createDataFrame([(i,) for i in dict.fromkeys(ids) if i is not None],
+                                     "patient_id STRING")
+    removed_patients = patients.join(gone, "patient_id", "left_semi")
+    removed_studies = studies.join(gone, "patient_id", "left_semi")
+    removed_series = series.join(removed_studies.select("studyinstanceuid"), "studyinstanceuid",
+                                 "left_semi")
+    removed = (removed_patients.select(F.lit("patient").alias("table_name"),
+                                       F.col("patient_id").alias("row_key"))
+               .unionByName(removed_studies.select(F.lit("study").alias("table_name"),
+                                                   F.col("studyinstanceuid").alias("row_key")))
+               .unionByName(removed_series.select(F.lit("series").alias("table_name"),
+                                                  F.col("series_id").cast("string").alias("row_key"))))
     return {
-        "patients": patients.filter(~F.coalesce(gone_p, F.lit(False))),
-        "studies": studies.filter(~F.coalesce(gone_p, F.lit(False))),
-        "series": series.join(removed_studies, "studyinstanceuid", "left_anti"),
+        "patients": patients.join(gone, "patient_id", "left_anti"),
+        "studies": studies.join(gone, "patient_id", "left_anti"),
+        "series": series.join(removed_studies.select("studyinstanceuid"), "studyinstanceuid",
+                              "left_anti"),
         "removed": removed,
     }
 
