@@ -169,3 +169,26 @@ def storage_usage(stored: DataFrame, root: str = DEFAULT_DOWNLOAD_ROOT) -> DataF
     total = stored.filter(under).agg(F.sum("byte_size")).first()[0] or 0
     share = (F.col("total_bytes") / F.lit(float(total))) if total else F.lit(None).cast("double")
     return per_patient.withColumn("share", share.cast("double"))
+
+
+def misfiled_files(stored: DataFrame, series: DataFrame,
+                   root: str = DEFAULT_DOWNLOAD_ROOT) -> DataFrame:
+    """Readable files in a series-name folder other than their series' catalog name.
+
+    Such files (copies left under an older description, or a description changed
+    since download) never count toward their series' validation group. One row per
+    file at ``root/<patient>/<folder>/<file>.dcm`` whose series UID is catalogued under
+    a different series name (NULL description: 'Unknown_Series').
+    """
+    prefix, under = _under(root)
+    parts = F.split(_relative(prefix), "/")
+    files = (stored.filter(under & F.col("path").endswith(F.lit(".dcm")) & F.col("error").isNull()
+                           & F.col("seriesinstanceuid").isNotNull())
+             .select("path", "seriesinstanceuid", parts.alias("_parts"))
+             .filter(F.size("_parts") == 3)
+             .select("path", "seriesinstanceuid", F.col("_parts")[1].alias("folder_name")))
+    names = (series.filter(F.col("seriesinstanceuid").isNotNull())
+             .select("seriesinstanceuid", series_name("seriesdescription").alias("catalog_name")))
+    return (files.join(names, "seriesinstanceuid")
+            .filter(F.col("folder_name") != F.col("catalog_name"))
+            .select("path", "seriesinstanceuid", "folder_name", "catalog_name"))
