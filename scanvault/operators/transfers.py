@@ -49,10 +49,16 @@ def apply_statuses(series: DataFrame, latest: DataFrame, now) -> DataFrame:
 
 
 def stalled_transfers(log: DataFrame, series: DataFrame, now) -> DataFrame:
-    """Series whose last event is a start and whose catalog status is still in progress."""
-    latest = latest_events(log).filter(F.col("status") == F.lit(IN_PROGRESS))
-    j = (series.filter(F.col("download_status") == F.lit(IN_PROGRESS))
-         .select("series_id", "seriesinstanceuid").join(latest, "seriesinstanceuid"))
+    """Series whose last event is a start and whose catalog status is still in progress.
+
+    Only events of series the catalog shows in progress can qualify, so the log is
+    cut to those series (a semi join) before the per-series reduction.
+    """
+    waiting = (series.filter(F.col("download_status") == F.lit(IN_PROGRESS))
+               .select("series_id", "seriesinstanceuid"))
+    events = log.join(waiting.select("seriesinstanceuid"), "seriesinstanceuid", "left_semi")
+    latest = latest_events(events).filter(F.col("status") == F.lit(IN_PROGRESS))
+    j = waiting.join(latest, "seriesinstanceuid")
     waited = F.timestamp_diff("MICROSECOND", F.col("logged_at"), ntz_literal(now)) / F.lit(3.6e9)
     return j.select("series_id", "seriesinstanceuid", "worker",
                     F.col("logged_at").alias("started_at"),
