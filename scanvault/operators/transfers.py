@@ -108,3 +108,22 @@ def transfer_durations(log: DataFrame) -> DataFrame:
     return j.select("seriesinstanceuid", F.col("_s.logged_at").alias("started_at"), "completed_at",
                     F.col("_s.worker").alias("started_by"), "completed_by", "files_received",
                     hours.cast("double").alias("hours"))
+
+
+def requeue_stalled(series: DataFrame, stalled: DataFrame, min_hours: float, now) -> DataFrame:
+    """Next series catalog with long-stalled transfers set back to pending.
+
+    Series of ``stalled`` (see ``stalled_transfers``) waiting at least ``min_hours``
+    get a NULL ``download_status`` and ``date_modified = now``, so the worklist
+    retries them; every other series keeps its values.
+    """
+    ts = ntz_literal(now)
+    due = (stalled.filter(F.col("hours_waiting") >= F.lit(float(min_hours)))
+           .select("series_id", F.lit(True).alias("_due")))
+    j = series.join(due, "series_id", "left")
+    hit = F.coalesce(F.col("_due"), F.lit(False))
+    return j.select(*[
+        F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+        if c == "download_status" else
+        F.when(hit, ts).otherwise(F.col(c)).alias(c) if c == "date_modified" else F.col(c)
+        for c in series.columns])

@@ -215,3 +215,13 @@ def test_series_ids_same_by_window_and_by_positions(spark):
     assert by_window == by_count
     fresh = sorted((u, i) for u, i in by_window.items() if u != "1.5")
     assert [i for _, i in fresh] == list(range(8, 48))
+
+
+def test_requeue_only_long_stalled_series(spark):
+    se = _series(spark, [(1, "U1", "a", None, 1, "in_progress", None),
+                         (2, "U1", "b", None, 1, "in_progress", None),
+                         (3, "U1", "c", None, 1, "complete", None)])
+    stalled = spark.createDataFrame([(1, 30.0), (2, 2.0)], "series_id long, hours_waiting double")
+    got = {r.series_id: (r.download_status, r.date_modified)
+           for r in transfers.requeue_stalled(se, stalled, 24, NOW).collect()}
+    assert got == {1: (None, NOW), 2: ("in_progress", OLD), 3: ("complete", OLD)}
