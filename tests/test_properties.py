@@ -70,3 +70,44 @@ def test_studyid_join_multiplies_reused_ids(spark):
     se = spark.createDataFrame([r], SERIES_CATALOG)
     assert catalog.hierarchy(p, s, se).count() == 1
     assert catalog.hierarchy(p, s, se, on="studyid").count() == 2
+
+
+def _python_datetime(d, t):
+    """The DICOM date/time rule in plain Python."""
+    import re
+    if d is None:
+        return None
+    d = d.strip(" ")
+    if not re.fullmatch(r"[0-9]{8}", d):
+        return None
+    try:
+        day = dt.datetime(int(d[:4]), int(d[4:6]), int(d[6:8]))
+    except ValueError:
+        return None
+    tt = None if t is None else t.strip(" ")
+    if not tt:
+        return day
+    m = re.fullmatch(r"([0-9]{2})(?:([0-9]{2})(?:([0-9]{2})(\.[0-9]{1,6})?)?)?", tt)
+    if not m:
+        return None
+    h, mi, s = int(m.group(1)), int(m.group(2) or 0), int(m.group(3) or 0)
+    us = int((m.group(4) or ".")[1:].ljust(6, "0") or 0)
+    if h > 23 or mi > 59 or s > 59:
+        return None
+    return day.replace(hour=h, minute=mi, second=s, microsecond=us)
+
+
+digits = st.text(alphabet="0123456789", min_size=0, max_size=9)
+dates = st.one_of(st.none(), digits, st.dates(dt.date(1900, 1, 1), dt.date(2099, 12, 31)).map(
+    lambda x: x.strftime("%Y%m%d")), st.sampled_from(["2024.01.31", "20240231 ", " 20230229", ""]))
+times = st.one_of(st.none(), digits, st.sampled_from(["", " 0815 ", "174501.25", "10:10:10", "2460",
+                                                      "235959.999999", "120000.1234567", "12."]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(dates, times), min_size=1, max_size=40))
+def test_dicom_datetime_matches_plain_python(spark, pairs):
+    from scanvault.functions.dicom import dicom_datetime
+    df = spark.createDataFrame(pairs, "d string, t string")
+    got = [r[0] for r in df.select(dicom_datetime("d", "t")).collect()]
+    assert got == [_python_datetime(d, t) for d, t in pairs]
