@@ -17,26 +17,35 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one archive table by name with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
+    """Scan one archive table by name with its declared schema.
+
+    ``path`` reads that table from elsewhere, for example a catalog version a job
+    has just written.
+    """
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path or table_path(folder, name))
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).series_catalog``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, folder).series_catalog``.
+
+    ``overrides`` maps table names to other paths, so jobs can be chained: the next
+    job reads the version the previous one wrote.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "folder", "overrides"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, self.overrides.get(name))
 
 
 def write_version(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
