@@ -20,6 +20,9 @@ CHUNK = 1 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: True for all ASCII characters but letters and digits.
+IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
 
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scatter 64-bit integers evenly over the 64-bit range, differently for each seed."""
@@ -75,13 +78,14 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word.
 
-    Words are the longest runs without an ASCII space character; they never cross texts.
+    Words are the longest runs without a byte marked in ``gaps``; they never cross texts.
     """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
