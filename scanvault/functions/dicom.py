@@ -29,10 +29,11 @@ UNKNOWN_SERIES = "Unknown_Series"
 # Default text between patient ID and series count in archive names.
 ARCHIVE_DELIMITER = "__seriesCount"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end; $ would also match before a final line break.
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # DICOM TM: HH, HHMM or HHMMSS, the last with an optional fraction of up to 6 digits.
-_TIME_TEXT = r"^([0-9]{2})(([0-9]{2})(([0-9]{2})([.][0-9]{1,6})?)?)?$"
+_TIME_TEXT = r"^([0-9]{2})(([0-9]{2})(([0-9]{2})([.][0-9]{1,6})?)?)?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -97,7 +98,7 @@ def dicom_datetime(date: Column | str, time: Column | str) -> Column:
     """
     d = F.trim(col_of(date))
     t = F.trim(col_of(time))
-    date_ok = F.coalesce(d.rlike("^[0-9]{8}$"), F.lit(False))
+    date_ok = F.coalesce(d.rlike(r"^[0-9]{8}\z"), F.lit(False))
     year = F.substring(d, 1, 4).try_cast("int")
     month = F.substring(d, 5, 2).try_cast("int")
     day = F.substring(d, 7, 2).try_cast("int")
@@ -191,7 +192,7 @@ def parse_archive_path(path: Column | str, delimiter: str = ARCHIVE_DELIMITER) -
     patient = F.substring(base, F.lit(1), F.length(base) - F.length(after) - F.lit(len(delimiter)))
     count = after.try_cast("int")
     ok = (name.endswith(F.lit(".zip")) & base.contains(delimiter)
-          & after.rlike("^[0-9]+$") & count.isNotNull())
+          & after.rlike(r"^[0-9]+\z") & count.isNotNull())
     return F.when(ok, F.struct(patient.alias("patient_id"), count.alias("count")))
 
 

@@ -13,8 +13,6 @@ from scanvault.session import new_output_dir
 from scanvault.sources import csv
 from scanvault.sources.tables import Tables, write_version
 
-INVENTORY_CAP = 1_048_575
-
 
 def _levels(spark, tables_dir):
     t = Tables(spark, tables_dir)
@@ -47,11 +45,11 @@ def catalog_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_export(spark: SparkSession, tables_dir: str, now=RUN_CLOCK, folder: str | None = None,
-                     cap: int | None = INVENTORY_CAP) -> DataFrame:
-    """Publish the ordered, capped inventory as ``folder/dicom_inventory_<now>.csv``.
+                     cap: int | None = None) -> DataFrame:
+    """Publish the ordered inventory as ``folder/dicom_inventory_<now>.csv``.
 
     Rows are ordered by patient, study UID and series UID (NULLs first), then series
-    id, and the first ``cap`` are kept (``cap=None`` keeps all). A capped snapshot is
+    id; all are kept unless ``cap`` asks for the first so many. A capped snapshot is
     one file, written under a staging name and renamed, so it is complete once
     visible; an uncapped one is a folder of part files written in parallel. With no
     rows nothing is written and the last snapshot stays. Older snapshots are left in

@@ -76,3 +76,10 @@ def test_exact_percentage(spark):
 def test_snapshot_name():
     assert fn.inventory_snapshot_name(dt.datetime(2026, 11, 1, 3, 4, 5)) == \
         "dicom_inventory_2026-11-01_03-04-05.csv"
+
+
+def test_a_final_line_break_is_not_part_of_a_number_or_date(spark):
+    row = spark.createDataFrame([("12\n", "20240131\n", "101112\n")], "n string, d string, t string").select(
+        fn.parse_int("n"), fn.dicom_datetime("d", "t"), fn.dicom_datetime(F.lit("20240131"), "t"),
+        fn.parse_archive_path(F.lit("/a/P1__seriesCount3\n.zip"))).first()
+    assert list(row) == [None] * 4
