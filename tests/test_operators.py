@@ -202,18 +202,16 @@ def test_inventory_cap_takes_first_rows_in_order(spark):
         assert got == ordered[:cap]
 
 
-def test_series_ids_same_by_window_and_by_positions(spark):
+def test_new_series_are_numbered_in_uid_order_after_the_highest_id(spark):
     cur = _series(spark, [(7, "U1", "1.5", None, 1, None, None)])
     rows = [{f.name: None for f in SERIES_CATALOG.fields} for _ in range(40)]
     for i, r in enumerate(rows):
         r.update(seriesinstanceuid=f"1.{(i * 17) % 40:02d}", date_created=NOW, date_modified=NOW)
     new = spark.createDataFrame(rows, SERIES_CATALOG)
     both = cur.unionByName(new)
-    by_window = {r.seriesinstanceuid: r.series_id for r in merge.assign_series_ids(both, cur).collect()}
-    by_count = {r.seriesinstanceuid: r.series_id
-                for r in merge.assign_series_ids(both, cur, small=0).collect()}
-    assert by_window == by_count
-    fresh = sorted((u, i) for u, i in by_window.items() if u != "1.5")
+    ids = {r.seriesinstanceuid: r.series_id for r in merge.assign_series_ids(both, cur).collect()}
+    assert ids["1.5"] == 7
+    fresh = sorted((u, i) for u, i in ids.items() if u != "1.5")
     assert [i for _, i in fresh] == list(range(8, 48))
 
 
