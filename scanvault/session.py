@@ -50,8 +50,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables: ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh private folder is created once
-    per process and registered as the checkpoint folder.
+    When the session has none, a local run gets a fresh private folder, created once per
+    process and registered as the checkpoint folder; on a cluster that is an error, since
+    executors could not see the folder.
     """
     global _local_work_dir
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -64,8 +65,9 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if _local_work_dir is None:
-        _local_work_dir = tempfile.mkdtemp(prefix="scanvault-")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    _local_work_dir = tempfile.mkdtemp(prefix="scanvault-")
     spark.sparkContext.setCheckpointDir(os.path.join(_local_work_dir, "checkpoints"))
     return _local_work_dir
 
