@@ -57,8 +57,7 @@ def _shared(table: pa.Table) -> pa.Table:
     """The answer of one bucket: for each block, its hashes that another block has as well."""
     sent = [np.frombuffer(v.as_py(), np.uint64) for v in table["hashes"]]
     every = np.sort(np.concatenate(sent))
-    repeated = every[1:][every[1:] == every[:-1]]
-    repeated = repeated[np.concatenate([[True], repeated[1:] != repeated[:-1]])] if len(repeated) else repeated
+    repeated = distinct(every[1:][every[1:] == every[:-1]])
     answers = [x[member(x, repeated)] for x in sent]
     some = [i for i, x in enumerate(answers) if len(x)]
     return pa.table({
@@ -67,12 +66,28 @@ def _shared(table: pa.Table) -> pa.Table:
     })
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting, which is far faster than ``np.unique`` on hashes."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), dtype=bool)
+    fresh[1:] = values[1:] != values[:-1]
+    return values[fresh]
+
+
 def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values occur in the ordered array."""
-    if not len(ordered):
-        return np.zeros(len(values), dtype=bool)
-    at = np.searchsorted(ordered, values)
-    return ordered[np.minimum(at, len(ordered) - 1)] == values
+    """Which hashes occur in the ordered array.
+
+    A table of the leading bits in use rules out most others, so that few are searched for.
+    """
+    found = np.zeros(len(values), dtype=bool)
+    if len(ordered):
+        bits = min(24, len(ordered).bit_length() + 3)
+        used = np.zeros(1 << bits, dtype=bool)
+        used[ordered >> np.uint64(64 - bits)] = True
+        some = np.flatnonzero(used[values >> np.uint64(64 - bits)])
+        at = np.searchsorted(ordered, values[some])
+        found[some] = ordered[np.minimum(at, len(ordered) - 1)] == values[some]
+    return found
 
 
 def shared_hashes(sent: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanvault.llm.blocks import PACKED, buckets_for, into_blocks, member, packed, shared_hashes, unpacked
+from scanvault.llm.blocks import PACKED, buckets_for, distinct, into_blocks, member, packed, shared_hashes, unpacked
 from scanvault.llm.sequences import BYTE_CODES, covered, mixed, text_bytes, window_hashes
 from scanvault.session import ship_package
 
@@ -79,12 +79,12 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_column: str =
 
     def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
         data, _ = text_bytes(table["text"])
-        return packed(np.unique(anchors(BYTE_CODES[data], width)[1]), key[0].as_py(), few)
+        return packed(distinct(anchors(BYTE_CODES[data], width)[1]), key[0].as_py(), few)
 
     def send_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])
         _, hashes = _candidates(BYTE_CODES[data], offsets, answers, width)
-        return packed(np.unique(hashes), key[0].as_py() if len(table) else 0, many)
+        return packed(distinct(hashes), key[0].as_py() if len(table) else 0, many)
 
     def strip(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanvault.llm.blocks import PACKED, buckets_for, into_blocks, member, packed, shared_hashes, unpacked
+from scanvault.llm.blocks import PACKED, buckets_for, distinct, into_blocks, member, packed, shared_hashes, unpacked
 from scanvault.llm.sequences import covered, text_bytes, window_hashes, word_hashes, word_spans
 from scanvault.session import ship_package
 
@@ -47,7 +47,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = WIDTH, id_column: str
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         hashes, _, _ = _windows(table["text"], width)
-        return packed(np.unique(hashes), key[0].as_py(), buckets)
+        return packed(distinct(hashes), key[0].as_py(), buckets)
 
     def strip(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, at, first = _windows(table["text"], width)
