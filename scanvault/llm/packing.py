@@ -18,6 +18,7 @@ from scanvault.session import new_output_dir, ship_package
 
 LENGTH = 4096
 END_ID = 2
+REMEMBERED_WORDS = 300_000
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column: str = "doc_id",
@@ -25,7 +26,8 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
     """Token ids of every text, written once: ``id``, ``ids`` (unsigned 32-bit), ``part`` and ``before``.
 
     ``part`` numbers the partition that wrote the row and ``before`` counts the partition's
-    ids ahead of it. ``vocabulary`` is the text of a tokenizer file.
+    ids ahead of it. ``vocabulary`` is the text of a tokenizer file that drops white space and
+    encodes words one by one, so each task encodes a word once and remembers its ids.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -37,12 +39,18 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         part, total = TaskContext.get().partitionId(), 0
+        known, end = {}, np.array([end_id], dtype="<u4").tobytes()
         for batch in bounded(batches, limit=1 << 20):
-            found = tokenizer.encode_batch_fast([t or "" for t in batch["text"].to_pylist()], add_special_tokens=False)
-            ids = [np.array([*x.ids, end_id], dtype="<u4") for x in found]
-            before = list(accumulate(map(len, ids), initial=total))
+            texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            fresh = list(set().union(*texts).difference(known))
+            for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+            before = list(accumulate((len(x) // 4 for x in ids), initial=total))
             total = before.pop()
-            yield pa.record_batch({"id": batch["id"], "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+            yield pa.record_batch({"id": batch["id"], "ids": pa.array(ids, pa.binary()),
                                    "part": pa.array([part] * len(ids), pa.int32()),
                                    "before": pa.array(before, pa.int64())})
 

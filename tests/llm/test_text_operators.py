@@ -19,7 +19,9 @@ from scanvault.llm.toxicity import automaton, toxicity_scores
 def test_packing_is_gapless_and_keeps_every_id(documents, prose):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(word_vocabulary())
-    texts = [None, "", "one", prose(300), prose(5), prose(5)]
+    # made-up text with marks, odd white space and special tokens next to spaces and line breaks
+    odd = "It's\n'll e\u0301 \u0301a \u00a8 \u03a3\u0391\u03a3 \u03a3\t\x1cx\u00a0y\r\n <|endoftext|>z  \n\u2028 12'd 'S\n"
+    texts = [None, "", "one", prose(300), prose(5), prose(5), odd]
     pieces = pack(documents(texts), word_vocabulary(), length=64).orderBy("sequence_id", "offset").collect()
     place, got = 0, {}
     for p in pieces:
