@@ -1,8 +1,9 @@
 """Groups of documents that share most of their word 5-grams.
 
-MinHash signatures are cut into trees and each tree is sorted, which lays out a prefix trie:
-the texts next to each other share the longest prefixes (LSH forest; Bawa, Condie and
-Ganesan, 2005). Neighbours are compared exactly if their common prefix is long enough.
+An exact similarity join: with the n-grams of all texts in one order, the rare ones first,
+two similar texts share one of their first n-grams (prefix filter; Chaudhuri, Ganti and
+Kaushik, 2006). Texts made of common n-grams are compared pack by pack, so that a large
+group gives counts and a few links for each pair of packs, not a row for each pair of texts.
 """
 
 from __future__ import annotations
@@ -11,27 +12,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from scanvault.llm.batches import bounded
+from scanvault.llm.blocks import buckets_for, member
 from scanvault.llm.components import components, written
 from scanvault.llm.sequences import mixed, text_bytes, window_hashes, word_hashes, word_spans
 from scanvault.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.99
-TREES, DEPTH = 20, 10
-
-
-def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """Shorten the prefix from ``depth`` until pairs of this similarity share one in some tree often enough."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+#: An n-gram is common if this many of the sampled texts have it.
+SAMPLED_TEXTS, COMMON = 20_000, 10
+#: The n-grams of a pack; each text counts as ``TEXT_GRAMS`` more, which bounds their number.
+PACK_GRAMS, TEXT_GRAMS = 1 << 14, 100
+COLUMNS = 4096
 
 
 def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -57,19 +54,8 @@ def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return values, np.searchsorted(owner, np.arange(len(size) + 1))
 
 
-def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """``TREES * DEPTH`` 16-bit MinHash values of each text with any n-gram; zeros for others."""
-    out = np.zeros((len(first) - 1, TREES * DEPTH), dtype=">u2")
-    some = np.flatnonzero(np.diff(first))
-    if len(some):
-        factors = np.random.default_rng(5).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        for i, factor in enumerate(factors):
-            out[some, i] = mixed(np.minimum.reduceat(values * factor, first[some])) >> np.uint64(48)
-    return out
-
-
 def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
-    """The rows of ``docs`` (``doc``) with a number, n-grams, their digest and the signature."""
+    """The rows of ``docs`` (``doc``) with a number, the sorted n-grams, their count and digest."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"))
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,40 +68,183 @@ def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
                 "doc": batch["doc"], "row": pa.array(np.arange(number, number + batch.num_rows)),
                 "digest": pa.array([x.tobytes() for x in digest], pa.binary()),
                 "n": pa.array(np.diff(first), pa.int64()),
-                "signature": pa.array([x.tobytes() for x in signatures(values, first)], pa.binary()),
-                "grams": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))})
+                "grams": pa.array([values[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())})
             number += batch.num_rows
 
-    schema = rows.select("doc").schema.add("row", "long").add("digest", "binary").add("n", "long").add(
-        "signature", "binary").add("grams", ArrayType(LongType()))
+    schema = rows.select("doc").schema.add("row", "long").add("digest", "binary").add("n", "long").add("grams", "binary")
     return written(rows.mapInArrow(sketch, schema), "sketches")
 
 
-def neighbours(texts: DataFrame, trees: int, reach: int, prefix: int) -> DataFrame:
-    """Distinct pairs (``a < b``) of rows within ``reach`` places in a sorted tree that share a prefix.
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all rows and the index of each row's first."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint64), np.cumsum([0, *(len(v) // 8 for v in values)])
+
+
+def common_grams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common n-grams in order and how many sampled texts have each.
+
+    They only set the order of n-grams and the packs: any sample gives the same links.
+    """
+    share = max(1, texts.count() // SAMPLED_TEXTS)
+
+    def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "grams"):
+            values, counts = np.unique(unpacked(batch["grams"])[0], return_counts=True)
+            yield pa.record_batch({"gram": pa.array(values.view(np.int64)), "n": pa.array(counts)})
+
+    sample = texts.where(F.pmod(F.xxhash64("row"), F.lit(share)) == 0).select("grams")
+    counts = sample.mapInArrow(single, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= COMMON).toArrow()
+    grams, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], n[order]
+
+
+def _packs(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Add ``pack``: texts that are mostly common n-grams share it if the least of these is the same."""
+    def key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "grams"):
+            values, first = unpacked(batch["grams"])
+            known = member(values, common.value[0])
+            sums = np.concatenate([[0], np.cumsum(known)])
+            most = 2 * (sums[first[1:]] - sums[first[:-1]]) >= np.diff(first)
+            least = np.append(values[known], np.uint64(0))[sums[first[:-1]]].view(np.int64)
+            yield pa.record_batch({**{c: batch[c] for c in ("row", "n", "grams")},
+                                   "key": pa.array(least, mask=~most)})
+
+    keyed = written(texts.mapInArrow(key, "row bigint, n bigint, grams binary, key bigint"), "keys")
+    sizes = keyed.where("key is not null").groupBy("key").agg(F.sum(F.col("n") + TEXT_GRAMS).alias("size"))
+    parts = sizes.select("key", F.ceil(F.col("size") / PACK_GRAMS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
+    pack = F.when(F.col("key").isNull(), F.col("row")).otherwise(F.xxhash64("key", part))
+    return written(keyed.join(F.broadcast(parts), "key", "left").select("row", "n", "grams", pack.alias("pack")), "packs")
+
 
-    Sorted trees are dealt by range, so a group of any size spreads over tasks. A pair that
-    the border of two ranges parts in one tree is met in others.
+def candidates(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Distinct pairs (``a < b``) of packs with texts that share one of their first n-grams."""
+    total = texts.agg(F.sum("n")).first()[0] or 0
+    buckets = buckets_for(int(total * (1 - SIMILARITY)) + 1)
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
+
+    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = common.value
+        for batch in bounded(batches, "grams", 16 << 20):
+            values, first = unpacked(batch["grams"])
+            size = np.diff(first)
+            owner = np.repeat(np.arange(len(size)), size)
+            level = np.zeros(len(values), np.int64)
+            known = member(values, grams)
+            level[known] = counts[np.searchsorted(grams, values[known])]
+            order = np.lexsort((level, owner))  # stable: equal levels stay in the order of their hashes
+            place = np.arange(len(values)) - first[owner]
+            chosen = place <= (size - np.ceil(SIMILARITY * size))[owner]
+            values, pack = values[order][chosen], batch["pack"].to_numpy()[owner[chosen]]
+            order = np.argsort(values)
+            values, pack = values[order], pack[order]
+            cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
+            yield pa.record_batch({
+                "bucket": pa.array(np.arange(buckets), pa.int32()),
+                "grams": pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                "packs": pa.array([pack[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = [(g, p) for b in batches for g, p in zip(b["grams"].to_pylist(), b["packs"].to_pylist())]
+        grams = np.frombuffer(b"".join(g for g, _ in sent), np.uint64)
+        packs = np.frombuffer(b"".join(p for _, p in sent), np.int64)
+        if not len(grams):
+            return
+        order = np.argsort(grams)
+        grams, packs = grams[order], packs[order]
+        same = grams[1:] == grams[:-1]
+        some = np.append(same, False) | np.append(False, same)
+        grams, packs = grams[some], packs[some]
+        order = np.lexsort((packs, grams))
+        grams, packs = grams[order], packs[order]
+        fresh = np.ones(len(grams), dtype=bool)
+        fresh[1:] = (grams[1:] != grams[:-1]) | (packs[1:] != packs[:-1])
+        grams, packs = grams[fresh], packs[fresh]
+        at, lag = np.arange(len(grams)), 1
+        while len(at):
+            at = at[at + lag < len(grams)]
+            at = at[grams[at] == grams[at + lag]]
+            pairs = np.unique(np.stack([packs[at], packs[at + lag]], axis=1), axis=0)
+            yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+            lag += 1
+
+    sent = texts.select("pack", "grams").mapInArrow(prefixes, "bucket int, grams binary, packs binary")
+    return sent.repartition(buckets, "bucket").mapInArrow(meet, "a bigint, b bigint").distinct()
+
+
+def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each text of ``x`` shares with each of ``y``."""
+    if len(x) == len(y) == 1:
+        short, long = sorted((x[0], y[0]), key=len)
+        at = np.minimum(np.searchsorted(long, short), len(long) - 1)
+        return np.array([[np.count_nonzero(long[at] == short)]])
+    both = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    out = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, len(both), COLUMNS):
+        part = both[start:start + COLUMNS]
+        sides = []
+        for texts in (x, y):
+            values, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts)))
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            held = part[at] == values
+            table = np.zeros((len(texts), len(part)), np.float32)
+            table[owner[held], at[held]] = 1
+            sides.append(table)
+        out += sides[0] @ sides[1].T
+    return out.astype(np.int64)
+
+
+def linked(rows: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches over the links, a symmetric table."""
+    low = rows
+    while True:
+        least = np.minimum(low, np.where(links, low, np.iinfo(np.int64).max).min(axis=1))
+        if (least == low).all():
+            return low
+        low = least
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare all texts of each pair of packs and of each pack by itself.
+
+    Returns for each text with links its row ``a``, a row ``b`` that it is connected to and
+    the number ``n`` of its links there.
     """
-    leaves = texts.select("row", "n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature")
-    path = F.substring("signature", F.col("tree") * 2 * DEPTH + 1, F.lit(2 * DEPTH))
-    sort = ["tree", "path", "row"]
-    leaves = leaves.select("tree", path.alias("path"), "row", "n").repartitionByRange(*sort).sortWithinPartitions(*sort)
+    packs = written(texts.groupBy("pack").agg(F.collect_list("row").alias("rows"), F.collect_list("grams").alias("grams")),
+                    "packs")
+    sides = [packs.select(F.col("pack").alias(c), F.col("rows").alias(f"rows_{c}"), F.col("grams").alias(f"grams_{c}"))
+             for c in "ab"]
+    among = packs.where(F.size("rows") > 1).select(F.col("pack").alias("a"), F.col("pack").alias("b"))
 
-    def adjacent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch] if tail is None else [tail, batch]).combine_chunks()
-            paths = np.frombuffer(b"".join(table["path"].to_pylist()), np.uint8).reshape(-1, 2 * DEPTH)[:, :2 * prefix]
-            tree, row, n = (table[c].to_numpy() for c in ("tree", "row", "n"))
-            for lag in range(1, reach + 1):
-                near = (tree[lag:] == tree[:-lag]) & (paths[lag:] == paths[:-lag]).all(axis=1)
-                near &= np.minimum(n[lag:], n[:-lag]) >= SIMILARITY * np.maximum(n[lag:], n[:-lag])
-                yield pa.record_batch({"a": pa.array(np.minimum(row[lag:], row[:-lag])[near]),
-                                       "b": pa.array(np.maximum(row[lag:], row[:-lag])[near])})
-            tail = table.slice(max(0, len(table) - reach)).to_batches()[0]
+            found = [np.zeros((3, 0), np.int64)]
+            for i in range(batch.num_rows):
+                alone = batch["a"][i].as_py() == batch["b"][i].as_py()
+                x, y = ([np.frombuffer(g, np.uint64) for g in batch[f"grams_{c}"][i].as_py()] for c in "ab")
+                size_x, size_y = np.array(list(map(len, x)))[:, None], np.array(list(map(len, y)))[None, :]
+                if not (np.minimum(size_x, size_y) >= SIMILARITY * np.maximum(size_x, size_y)).any():
+                    continue
+                both = shared_counts(x, y)
+                links = both >= SIMILARITY * (size_x + size_y - both)
+                if alone:
+                    np.fill_diagonal(links, False)
+                if not links.any():
+                    continue
+                rows = np.array(batch["rows_a"][i].as_py())
+                if not alone:
+                    rows = np.concatenate([rows, batch["rows_b"][i].as_py()])
+                    links = np.block([[np.zeros((len(x), len(x)), bool), links], [links.T, np.zeros((len(y), len(y)), bool)]])
+                n = links.sum(axis=1)
+                found.append(np.stack([rows, linked(rows, links), n])[:, n > 0])
+            yield pa.record_batch(dict(zip("abn", map(pa.array, np.concatenate(found, axis=1)))))
 
-    return leaves.mapInArrow(adjacent, "a bigint, b bigint").distinct()
+    wanted = pairs.union(among).join(sides[0], "a").join(sides[1], "b")
+    return written(wanted.mapInArrow(compare, "a bigint, b bigint, n bigint"), "links")
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -123,44 +252,30 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Two texts are linked if their sets of word 5-grams have a Jaccard similarity of 0.8 or
     more; groups are connected components. ``near.class_id`` is the group's smallest id,
-    ``near.n_links`` counts the verified links of the row's text to neighbours in the tries
-    (equal texts are one text and no links) and ``near.first`` marks one row per group.
+    ``near.n_links`` counts all texts that the row's text is linked to (equal texts are one
+    text and no links) and ``near.first`` marks one row per group.
 
-    A first pass links each text with its neighbours in two trees. The second takes all trees
-    and a wider reach, but only pairs that are still apart, so large groups cost little.
     Texts without words, null included, form one group; repeated rows are copies of each
     other; null ids count only if a group has no other; an input column ``near`` is replaced.
     """
-    ship_package(docs.sparkSession)
-    sketches = _sketches(docs.drop("near"), text_column)
-    one = F.min(F.struct("row", "n", "signature")).alias("one")
-    texts = written(sketches.groupBy("digest").agg(one, F.min(f"doc.{id_column}").alias("low")).select(
-        "digest", "low", "one.*"), "texts")
-    prefix = shortest_prefix(SIMILARITY, RECALL)
-    grams = sketches.select("row", "grams")
     spark = docs.sparkSession
-    links, roots = None, spark.createDataFrame([], "a bigint, b bigint")
-    for trees, reach in ((2, 1), (TREES, 3)):
-        pairs = neighbours(texts.where("n > 0"), trees, reach, prefix)
-        for end in "ab":
-            root = roots.select(F.col("a").alias(end), F.col("b").alias(f"root_{end}"))
-            pairs = pairs.join(root, end, "left")
-        pairs = pairs.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
-        sets = pairs.join(grams.withColumnsRenamed({"row": "a", "grams": "x"}), "a").join(
-            grams.withColumnsRenamed({"row": "b", "grams": "y"}), "b")
-        both = F.size(F.array_intersect("x", "y"))
-        found = written(sets.where(both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        roots = components(roots.union(found))
-
-    counts = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("n_links"))
-    member = texts.join(roots.withColumnsRenamed({"a": "row", "b": "root"}), "row", "left").join(
+    ship_package(spark)
+    sketches = _sketches(docs.drop("near"), text_column)
+    texts = written(sketches.groupBy("digest").agg(F.min("row").alias("row"), F.min(f"doc.{id_column}").alias("low")), "texts")
+    sets = sketches.where("n > 0").select("row", "n", "grams").join(texts.select("row"), "row", "left_semi")
+    common = spark.sparkContext.broadcast(common_grams(sets))
+    sets = _packs(sets, common)
+    links = verified(candidates(sets, common), sets)
+    roots = components(links.select("a", "b"))
+
+    counts = links.groupBy(F.col("a").alias("row")).agg(F.sum("n").alias("n_links"))
+    placed = texts.join(roots.withColumnsRenamed({"a": "row", "b": "root"}), "row", "left").join(
         counts, "row", "left").select("digest", "low", F.coalesce("root", "row").alias("root"),
                                       F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    lowest = member.groupBy("root").agg(F.min("low").alias("class_id"))
-    member = member.join(lowest, "root").select("digest", "root", "class_id", "n_links")
+    lowest = placed.groupBy("root").agg(F.min("low").alias("class_id"))
+    placed = placed.join(lowest, "root").select("digest", "root", "class_id", "n_links")
     near = F.struct("class_id", "n_links", (F.col("row") == F.col("root")).alias("first")).alias("near")
-    return sketches.select("doc", "row", "digest").join(member, "digest").select("doc.*", near)
+    return sketches.select("doc", "row", "digest").join(placed, "digest").select("doc.*", near)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -73,6 +73,18 @@ def test_near_duplicates_group_copies_and_small_changes(documents, prose):
     assert [out[i].n_links > 0 for i in range(3)] == [True, False, True]
 
 
+def test_every_variant_joins_the_text_it_is_similar_to(documents, prose):
+    # each variant shares 0.85 of its 5-grams with the first text, but only about 0.72 with another variant
+    words = prose(304).split()
+    texts = [" ".join(words)]
+    for i in range(400):
+        places = np.random.default_rng(i).choice(60, 5, replace=False) * 5 + 2
+        texts.append(" ".join(f"v{i}" if j in places else w for j, w in enumerate(words)))
+    out = near_duplicate_classes(documents(texts)).collect()
+    assert {r.near.class_id for r in out} == {0}
+    assert next(r.near.n_links for r in out if r.doc_id == 0) == 400
+
+
 def test_benchmark_items_are_found_after_edits(spark, documents, prose):
     item = prose(40)
     words = item.split()
