@@ -85,6 +85,13 @@ def test_every_variant_joins_the_text_it_is_similar_to(documents, prose):
     assert next(r.near.n_links for r in out if r.doc_id == 0) == 400
 
 
+def test_links_within_a_group_are_all_counted(documents, prose):
+    words = prose(200).split()
+    texts = [" ".join([*words[:i], "other", *words[i + 1:]]) for i in range(20, 180, 20)]
+    out = near_duplicate_classes(documents([*texts, texts[0]])).collect()
+    assert [r.near.n_links for r in out] == [7] * 9
+
+
 def test_benchmark_items_are_found_after_edits(spark, documents, prose):
     item = prose(40)
     words = item.split()
