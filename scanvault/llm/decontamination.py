@@ -1,14 +1,11 @@
 """Search of a corpus for benchmark items, changed copies included.
 
-Word sequences are embedded by a random walk (Chakraborty, Goldenberg and Koucky, 2016): at
-each step the current word is written out and a coin fixed by step and word says whether to
-move on. After an edit two walks soon meet again, so a small edit distance becomes a small
-Hamming distance, for which equal samples of a few steps are likely.
+An item with at most ``k`` edits keeps one of any ``k + 1`` pieces unchanged, so the places
+where a piece occurs are all that need an exact comparison.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,12 +16,13 @@ from pyspark.sql import functions as F
 
 from scanvault.llm.batches import bounded
 from scanvault.llm.blocks import member
-from scanvault.llm.sequences import IS_MARK, mixed, text_bytes, word_hashes, word_spans
+from scanvault.llm.sequences import IS_MARK, text_bytes, window_hashes, word_hashes, word_spans
 from scanvault.session import ship_package
 
 MAX_EDITS = 0.2
 MIN_WORDS = 8
-WALKS, SAMPLES, SAMPLED_STEPS = 4, 8, 4
+#: The most words of a piece that are looked up.
+PIECE_WORDS = 8
 ITEM_BYTES = 16 << 20
 
 
@@ -35,81 +33,64 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(data, starts, ends), first
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
-    """The fewest word edits that turn ``item`` into some beginning of ``text``."""
-    steps = np.arange(len(text) + 1)
-    row = steps.copy()
-    for i, word in enumerate(item, 1):
+def distances(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each start in ``text``, its end included, the fewest word edits from ``item`` to some words from there on."""
+    steps, text = np.arange(len(text) + 1), text[::-1]
+    row = np.zeros(len(text) + 1, dtype=np.int64)
+    for i, word in enumerate(item[::-1], 1):
         change = np.minimum(row[1:] + 1, row[:-1] + (text != word))
         row = np.minimum.accumulate(np.concatenate([[i], change]) - steps) + steps
-    return int(row.min())
-
-
-def sample_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each sample of each walk, one key per start; a walk sees about ``size`` words."""
-    rng = np.random.default_rng(size)
-    padded = np.concatenate([codes, np.zeros(2 * size, np.uint64)])
-    for _ in range(WALKS):
-        coins = rng.integers(0, 2**63, 2 * size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        steps = [rng.choice(2 * size, SAMPLED_STEPS, replace=False) for _ in range(SAMPLES)]
-        keys = np.zeros((SAMPLES, len(starts)), dtype=np.uint64)
-        at = starts.copy()
-        for step in range(max(map(max, steps)) + 1):
-            word = padded[at]
-            for key, chosen in zip(keys, steps):
-                if step in chosen:
-                    key += mixed(word, step)
-            at += (word * coins[step] >> np.uint64(63)).astype(np.int64)
-        yield from keys
+    return row[::-1]
+
+
+def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
+    """The fewest word edits that turn ``item`` into some beginning of ``text``."""
+    return int(distances(item, text)[0])
 
 
 class Items:
-    """Benchmark items in classes of similar length, each with its sample keys in order."""
+    """Benchmark items and the hashes of their pieces, in order for each number of words."""
 
     def __init__(self, texts: list[str | None], max_edits: float):
         codes, first = words_of(pa.array(texts, pa.string()))
         self.words = [codes[a:b] for a, b in zip(first, first[1:])]
-        self.edits = [int(max_edits * len(w)) for w in self.words]
-        classes = defaultdict(list)
-        for i, words in enumerate(self.words):
-            if len(words) >= MIN_WORDS:
-                classes[int(np.log(len(words)) / np.log(1.25))].append(i)
-        self.classes = []
-        for members in classes.values():
-            size = min(len(self.words[i]) - self.edits[i] for i in members)
-            starts = np.cumsum([0] + [2 * size + len(self.words[i]) for i in members[:-1]])
-            laid = np.concatenate([np.concatenate([self.words[i], np.zeros(2 * size, np.uint64)]) for i in members])
-            orders = [(np.sort(k), np.array(members)[np.argsort(k, kind="stable")])
-                      for k in sample_keys(laid, starts, size)]
-            known = np.unique(np.concatenate([self.words[i] for i in members]))
-            self.classes.append((size, max(self.edits[i] for i in members), known, orders))
-
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """Distinct rows (start, item) where a sample of the text equals one of the item.
-
-        A window with more unknown words than allowed edits cannot match and is not walked.
-        """
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for size, edits, known, orders in self.classes:
-            sums = np.concatenate([[0], np.cumsum(member(codes, known))])
-            starts = np.flatnonzero(sums[size:] - sums[:-size] >= size - edits) if len(codes) >= size else []
-            if not len(starts):
-                continue
-            for keys, (ordered, items) in zip(sample_keys(codes, starts, size), orders):
-                hit = np.flatnonzero(member(keys, ordered))
-                low = np.searchsorted(ordered, keys[hit], "left")
-                count = np.searchsorted(ordered, keys[hit], "right") - low
-                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                found.append(np.stack([np.repeat(starts[hit], count), items[np.repeat(low, count) + nth]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+        self.size = np.diff(first)
+        self.edits = (max_edits * self.size).astype(np.int64)
+        widths = np.clip(self.size // (self.edits + 1), 1, PIECE_WORDS)
+        self.pieces = []
+        for width in np.unique(widths[self.size >= MIN_WORDS]).tolist():
+            members = np.flatnonzero((widths == width) & (self.size >= MIN_WORDS))
+            item = np.repeat(members, self.edits[members] + 1)
+            place = np.concatenate([np.arange(self.edits[i] + 1) * self.size[i] // (self.edits[i] + 1) for i in members])
+            keys = window_hashes(codes, width)[first[item] + place]
+            order = np.argsort(keys)
+            self.pieces.append((width, keys[order], item[order], place[order]))
+
+    def candidates(self, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Rows (text, item, start, end) of all stretches of words where a changed item may stand."""
+        found = [np.zeros((0, 3), dtype=np.int64)]
+        for width, ordered, items, places in self.pieces:
+            keys = window_hashes(codes, width)
+            hit = np.flatnonzero(member(keys, ordered))
+            low = np.searchsorted(ordered, keys[hit], "left")
+            count = np.searchsorted(ordered, keys[hit], "right") - low
+            piece = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at = np.repeat(hit, count)
+            found.append(np.stack([np.searchsorted(first, at, "right") - 1, items[piece], at - places[piece]], axis=1))
+        text, item, start = np.unique(np.concatenate(found), axis=0).T
+        low = np.maximum(start - self.edits[item], first[text])
+        high = np.minimum(start + self.size[item] + 2 * self.edits[item], first[text + 1])
+        fresh = np.ones(len(text) + 1, dtype=bool)  # stretches that overlap become one
+        fresh[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        return np.stack([text[fresh[:-1]], item[fresh[:-1]], low[fresh[:-1]], high[fresh[1:]]], axis=1)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS, id_column: str = "doc_id",
                       text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Items that a text contains within ``max_edits`` word edits per word of the item.
 
-    Case and ASCII punctuation are ignored. Samples of random-walk embeddings propose places,
-    an exact edit distance decides. Items go to the tasks in blocks of about 16 MB, one search
+    Case and ASCII punctuation are ignored. Unchanged pieces of an item propose places, an
+    exact edit distance decides, and no item within the limit is missed. Items go to the tasks in blocks of about 16 MB, one search
     per block, so their number has no limit.
 
     Returns a row per text and item found: the ids, ``distance`` (the least), ``start`` (the
@@ -134,12 +115,15 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_
             for batch in bounded(batches):
                 codes, first = words_of(batch["text"])
                 best = {}
-                for start, item in index.candidates(codes).tolist():
-                    row = int(np.searchsorted(first, start, "right")) - 1
+                for row, item, low, high in index.candidates(codes, first).tolist():
                     words, edits = index.words[item], index.edits[item]
-                    distance = edit_distance(words, codes[start:min(first[row + 1], start + len(words) + edits)])
-                    if distance <= edits:
-                        best[row, item] = min(best.get((row, item), (distance, start)), (distance, start))
+                    if np.isin(codes[low:high], words).sum() < len(words) - edits:
+                        continue
+                    each = distances(words, codes[low:high])
+                    start = int(each.argmin())
+                    if each[start] <= edits:
+                        here = int(each[start]), low + start
+                        best[row, item] = min(best.get((row, item), here), here)
                 yield pa.record_batch({
                     "id": batch["id"].take(pa.array([r for r, _ in best], pa.int64())),
                     "item": pa.array([names[i] for _, i in best], schema_item),

@@ -103,6 +103,20 @@ def test_benchmark_items_are_found_after_edits(spark, documents, prose):
     assert edit_distance(np.array([1, 2, 3]), np.array([1, 3, 9, 9])) == 1
 
 
+@pytest.mark.parametrize("size", [10, 15, 40, 59, 200])
+def test_benchmark_items_are_found_up_to_the_limit_of_edits(spark, documents, prose, size):
+    rng, texts = np.random.default_rng(size), []
+    item = prose(size).split()
+    for _ in range(60):
+        words = [[w] for w in item]
+        for place in rng.choice(size, size // 5, replace=False):
+            words[place] = [[], ["new"], [*words[place], "new"]][rng.integers(3)]
+        texts.append(" ".join([prose(20), *(w for part in words for w in part), prose(20)]))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_matches(documents(texts), items).collect()
+    assert len(found) == 60 and all(r.distance <= size // 5 for r in found)
+
+
 def test_licences_are_named_and_quoted(documents):
     notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software\n# and "
               "associated documentation files, to deal in the Software without restriction")
