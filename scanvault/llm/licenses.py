@@ -102,7 +102,7 @@ def license_scan(docs: DataFrame, notices: dict[str, str] = NOTICES, containment
     one = f" ({'|'.join(PHRASES)})(?= )"
     counts = {phrase: F.regexp_count("_plain", F.lit(f" {phrase}(?= )")) for phrase in PHRASES}
     base = F.array_sort(F.array_compact(F.array(*(F.when(n > 0, PHRASES[p]) for p, n in counts.items()))))
-    before_last = F.regexp_extract("_plain", f"^(.*){one}", 1)
+    before_last = F.regexp_extract("_plain", f"(?s)^(.*){one}", 1)
     labelled = rows.withColumns({"_plain": plain(F.col("text")), "_blocks": blocks}).select(
         "id", "_plain", base.alias("base"), quoted.alias("quoted"),
         sum(counts.values(), F.lit(0)).cast("long").alias("n_base"))

@@ -127,6 +127,12 @@ def test_licences_are_named_and_quoted(documents):
     assert (out[3].base_labels, out[3].score, out[3].first_word) == ("", 1.0, None)
 
 
+@pytest.mark.parametrize("separator", ["\x85", "\u2028", "\u2029"])
+def test_licence_places_count_past_unusual_line_ends(documents, separator):
+    row = license_scan(documents([f"MIT License one{separator} two three MIT License"])).first()
+    assert (row.n_base, row.first_word, row.last_word) == (2, 0, 5)
+
+
 def test_credentials_are_masked_and_long_words_stay(documents):
     key = "9f3ac0de71b24c85a6e0f19d27b3c48e5d60a7f1"  # made up for this test
     texts = [None, "", f'set token = "{key}" here', "incomprehensibilities and configuration/settings/default.html"]
