@@ -3,21 +3,20 @@
 Every distinct set of 3-grams is sampled by MinHash functions. Sets that agree on a band of
 samples meet; the parity of all samples, folded into 1024 bits, then tells very similar sets
 from less similar ones (Mitzenmacher, Pagh and Pham, 2014), and only pairs that pass are
-compared in full. Sets first meet the lowest set of their band, which joins a large group
-at the cost of one comparison a text; what is still apart afterwards is compared pairwise.
+compared in full. Sets first meet the most popular set of their band, which joins a large
+group at the cost of one comparison a text; what is still apart then meets all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from math import exp, sqrt
-from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanvault.llm.batches import bounded
@@ -34,6 +33,8 @@ SAMPLES, BITS = 512, 1024
 BANDS, BAND_SAMPLES = 24, 6
 #: Pairs at the limit pass the sketches unless chance drives them this many deviations away.
 DEVIATIONS = 5
+#: Sets are compared in parts of so many 3-grams; each set counts as ``SET_GRAMS`` more.
+PART_GRAMS, SET_GRAMS = 1 << 18, 100
 
 
 def differing_bits() -> int:
@@ -109,34 +110,52 @@ def _sampled(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                                            "sketch array<bigint>, text string"), "sampled")
 
 
-def promising(x: str, y: str) -> Column:
-    """Whether sizes and sketches of two sets allow a link."""
-    a, b = F.col(f"{x}.n"), F.col(f"{y}.n")
-    apart = reduce(add, [F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(BITS // 64)])
-    return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b)) & (apart <= differing_bits())
-
-
-def verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs of rows (``a``, ``b``) whose full sets are similar enough."""
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text_b"):
-            first_a = np.unique(batch["a"].to_numpy(), return_index=True, return_inverse=True)
-            sides = []
-            for texts in (batch["text_a"].take(pa.array(first_a[1])), batch["text_b"]):
-                values, first = shingles(lowered(texts), WORDS)
-                sides.append([values[s:e] for s, e in zip(first, first[1:])])
-            linked = []
-            for i, b in zip(first_a[2], sides[1]):
-                a = sides[0][i]
-                both = int(shared_counts([a], [b])[0, 0])
-                linked.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    texts = rows.select("row", "text")
-    # The lower row of many pairs is often the same one, so its text joins last.
-    whole = pairs.join(texts.withColumnsRenamed({"row": "b", "text": "text_b"}), "b").join(
-        texts.withColumnsRenamed({"row": "a", "text": "text_a"}), "a").select("a", "b", "text_a", "text_b")
-    return written(whole.mapInArrow(compare, "a bigint, b bigint"), "links")
+def _dealt(x: DataFrame, y: DataFrame, sets: DataFrame) -> DataFrame:
+    """Both sides with their texts, cut into parts of bounded size under each ``lead``; every part meets every other."""
+    sides = [side.join(sets, "row") for side in (x, y)]
+    parts = [side.groupBy("lead").agg(F.ceil(F.sum(F.col("n") + SET_GRAMS) / PART_GRAMS).cast("int").alias(f"parts_{name}"))
+             for side, name in zip(sides, "xy")]
+    counts = parts[0].join(parts[1], "lead")
+    out = []
+    for side, own, other in zip(sides, "xy", "yx"):
+        out.append(side.join(counts, "lead").withColumn(own, F.pmod(F.xxhash64("row"), f"parts_{own}").cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"parts_{other}") - 1))).select(
+                "lead", "x", "y", F.lit(own == "x").alias("left"), "row", "root", "sketch", "text"))
+    return out[0].union(out[1])
+
+
+def links_between(x: DataFrame, y: DataFrame, sets: DataFrame) -> DataFrame:
+    """Find links (``a``, ``b``) between sets of ``x`` and sets of ``y`` with the same ``lead``.
+
+    A set gets one link for each component (``root``) but its own that it has links to.
+    Sketches rule pairs out, and the rest is compared in full inside the task, so that rows
+    grow with the number of sets and not with that of pairs.
+    """
+    def unpacked(side: pa.Table) -> tuple:
+        values, first = shingles(lowered(side["text"].combine_chunks()), WORDS)
+        sketch = side["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
+        return side["row"].to_numpy(), side["root"].to_numpy(), np.diff(first), sketch, [
+            values[s:e] for s, e in zip(first, first[1:])]
+
+    def compare(part: pa.Table) -> pa.Table:
+        found, left = [], part["left"]
+        others, roots, sizes, sketches, theirs = unpacked(part.filter(pc.invert(left)))
+        for row, root, size, sketch, grams in zip(*unpacked(part.filter(left))):
+            apart = np.bitwise_count(sketches ^ sketch).sum(axis=1)
+            near = (apart <= differing_bits()) & (roots != root)
+            near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
+            near, done = np.flatnonzero(near), set()
+            for i in near[np.argsort(apart[near], kind="stable")]:
+                if roots[i] not in done:
+                    both = int(shared_counts([grams], [theirs[i]])[0, 0])
+                    if 100 * both >= PERCENT * (int(size) + int(sizes[i]) - both):
+                        done.add(roots[i])
+                        found.append((row, others[i]))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    parts = _dealt(x, y, sets).groupBy("lead", "x", "y")
+    return written(parts.applyInArrow(compare, "a bigint, b bigint"), "links")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -152,29 +171,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ship_package(docs.sparkSession)
     rows = _sampled(docs, id_column, text_column)
     sets = written(rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("low")), "sets")
-    known = rows.select("row", "n", "keys", "sketch").join(sets.select("row"), "row", "left_semi")
-
-    placed = known.select("row", F.explode("keys").alias("key"))
-    bands = placed.groupBy("key").agg(F.min("row").alias("lead"), F.count("*").alias("size")).where("size > 1")
-    met = written(placed.join(bands.select("key", "lead"), "key"), "bands")
-    sketches = known.select("row", F.struct("n", "sketch").alias("set"))
-    first = met.where("row > lead").select(F.col("lead").alias("a"), F.col("row").alias("b")).distinct()
-    first = first.join(sketches.withColumnsRenamed({"row": "b", "set": "y"}), "b").join(
-        sketches.withColumnsRenamed({"row": "a", "set": "x"}), "a").where(promising("x", "y")).select("a", "b")
-    links = verified(first, rows)
+    single = sets.select("row")
+    placed = rows.select("row", F.explode("keys").alias("key")).join(single, "row", "left_semi")
+    bands = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = written(placed.join(bands, "key"), "bands")
+    # The set that meets most others leads its bands: the text that variants were made from, if it is there.
+    popular = met.groupBy("row").agg(F.sum("size").alias("met"))
+    leads = met.join(popular, "row").groupBy("key").agg(F.max(F.struct("met", "row"))["row"].alias("lead"))
+    member = written(met.join(leads, "key").select("lead", "row").distinct(), "members")
+    whole = written(rows.select("row", "n", "sketch", "text").join(popular.select("row"), "row", "left_semi"), "compared")
+
+    own = F.col("row").alias("root")
+    links = links_between(member.where("row = lead").select("lead", "row", own),
+                          member.where("row <> lead").select("lead", "row", own), whole)
     roots = components(links)
 
-    member = met.join(roots.withColumnsRenamed({"a": "row", "b": "root"}), "row", "left").withColumn(
-        "root", F.coalesce("root", "row"))
-    leads = roots.withColumnsRenamed({"a": "lead", "b": "lead_root"})
-    apart = member.join(leads, "lead", "left").where(F.col("root") != F.coalesce("lead_root", "lead")).select("key", "row", "root")
-    apart = written(apart.join(sketches, "row"), "apart")
-    others = member.where("row > lead").join(apart.select("key").distinct(), "key", "left_semi").join(sketches, "row")
-    x, y = (side.select("key", F.col("row").alias(r), F.col("root").alias(f"root_{r}"), F.col("set").alias(s))
-            for side, r, s in ((apart, "a", "x"), (others, "b", "y")))
-    rest = x.join(y, (x["key"] == y["key"]) & (F.col("root_a") != F.col("root_b")) & promising("x", "y")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = verified(rest, rows)
+    member = member.join(roots.withColumnsRenamed({"a": "row", "b": "root"}), "row", "left").join(
+        roots.withColumnsRenamed({"a": "lead", "b": "lead_root"}), "lead", "left")
+    member = member.select("lead", "row", F.coalesce("root", "row").alias("root"), F.coalesce("lead_root", "lead").alias("lead_root"))
+    apart = written(member.where("root <> lead_root").select("lead", "row", "root"), "apart")
+    others = member.where("row <> lead").join(apart.select("lead").distinct(), "lead", "left_semi").select("lead", "row", "root")
+    more = links_between(apart, others, whole)
     if not more.isEmpty():
         roots = components(links.union(more))
 
