@@ -16,6 +16,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def default_uri(spark: SparkSession) -> str:
+    """The file system that paths without a scheme lie on."""
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

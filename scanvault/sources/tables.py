@@ -33,19 +33,25 @@ def read_table(spark: SparkSession, folder: str, name: str, path: str | None = N
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, folder).series_catalog``.
 
-    ``overrides`` maps table names to other paths, so jobs can be chained: the next
-    job reads the version the previous one wrote.
+    ``overrides`` maps table names to other paths or to DataFrames, so jobs can be chained:
+    the next job reads the version the previous one wrote. Every job takes a ``Tables``
+    wherever it takes a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, overrides: dict | None = None):
+    def __init__(self, spark: SparkSession, folder: str | Tables, overrides: dict | None = None):
         self.spark = spark
-        self.folder = folder
-        self.overrides = dict(overrides or {})
+        self.folder = folder.folder if isinstance(folder, Tables) else folder
+        self.overrides = {**(folder.overrides if isinstance(folder, Tables) else {}), **(overrides or {})}
+
+    def replaced(self, **tables: str | DataFrame) -> Tables:
+        """The same tables, but for the given ones."""
+        return Tables(self.spark, self, tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "folder", "overrides"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name, self.overrides.get(name))
+        other = self.overrides.get(name)
+        return other if isinstance(other, DataFrame) else read_table(self.spark, self.folder, name, other)
 
 
 def write_version(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
