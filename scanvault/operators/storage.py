@@ -125,6 +125,36 @@ def apply_validation(patients: DataFrame, studies: DataFrame, series: DataFrame,
         for c in series.columns])
 
 
+def missing_objects(objects: DataFrame, stored: DataFrame) -> DataFrame:
+    """Objects that no readable stored file holds, in whatever folder."""
+    held = stored.filter(F.col("error").isNull()).select("sopinstanceuid")
+    return objects.join(held, "sopinstanceuid", "left_anti")
+
+
+def listed_receipts(receipts: DataFrame, now) -> DataFrame:
+    """The files that hold what a run has stored, as rows of the download tree's listing."""
+    return receipts.filter(F.col("status") != F.lit("failed")).select(
+        "path", "patient_id", "studyinstanceuid", "seriesinstanceuid", F.col("key").alias("sopinstanceuid"),
+        "sopclassuid", "seriesdescription", "numberofframes", F.col("bytes").alias("byte_size"),
+        ntz_literal(now).alias("modified_at"), F.lit(None).cast("string").alias("error"))
+
+
+def reopen_validation(patients: DataFrame, studies: DataFrame, series: DataFrame, repaired: DataFrame, now) -> DataFrame:
+    """Next series catalog in which the folders of ``repaired`` series wait for validation again.
+
+    A folder holds all series of a patient with the same name, so all of them lose their
+    verdict (``date_modified = now``).
+    """
+    named = series_with_patient(patients, studies, series, "series_id", "seriesdescription").select(
+        "series_id", "patient_id", "series_name")
+    folders = named.join(repaired.select("series_id"), "series_id", "left_semi").select("patient_id", "series_name").distinct()
+    again = named.join(folders, ["patient_id", "series_name"], "left_semi").select("series_id", F.lit(True).alias("_again"))
+    hit = F.coalesce("_again", F.lit(False))
+    return series.join(again, "series_id", "left").withColumns({
+        "validation": F.when(~hit, F.col("validation")),
+        "date_modified": F.when(hit, ntz_literal(now)).otherwise(F.col("date_modified"))}).select(*series.columns)
+
+
 def unreadable_files(stored: DataFrame) -> DataFrame:
     """Stored files whose header could not be read, with their folder."""
     return (stored.filter(F.col("error").isNotNull())
