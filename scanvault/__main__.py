@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from scanvault.plans import archives, catalog_sync, downloads, files, reports, validation
+from scanvault.plans import archives, catalog_sync, downloads, files, nightly, reports, research, validation, versions
 from scanvault.streaming import jobs as streams
 
-MODULES = (catalog_sync, reports, downloads, validation, archives, files, streams)
+MODULES = (catalog_sync, reports, downloads, validation, archives, files, nightly, versions, research, streams)
 
 
 def available_jobs() -> dict:

@@ -65,3 +65,13 @@ def layout_clashes(spark: SparkSession, tables_dir: str,
     """Organized destinations already taken or wanted by several sources."""
     t = Tables(spark, tables_dir)
     return layout.layout_clashes(t.stored_files, t.organized_files, root)
+
+
+def organized_source_cleanup(spark: SparkSession, tables_dir: str, root: str = layout.DEFAULT_ORGANIZED_ROOT) -> DataFrame:
+    """Downloads that were re-filed by copying, and whether the copy is verified.
+
+    Verified sources can be removed to free their space. This job only lists them: files
+    that no job of the same run has made are removed by the operator.
+    """
+    t = Tables(spark, tables_dir)
+    return layout.verified_copies(t.stored_files, t.organized_files, root)
