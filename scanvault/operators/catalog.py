@@ -127,14 +127,20 @@ INVENTORY_SERIES_COLUMNS = ("series_id", "studyid", "seriesinstanceuid", "series
 
 def inventory(patients: DataFrame, studies: DataFrame, series: DataFrame) -> DataFrame:
     """Flat patient-study-series rows, keeping patients without studies and studies
-    without series (two left joins; NULL keys never match)."""
+    without series (NULL keys never match).
+
+    Patients meet their studies in an inner join, which Spark can split where one patient
+    has a large share of all studies; those without any are added from an anti join.
+    """
     st = studies.select(F.col("patient_id").alias("_pid"), F.col("studyinstanceuid").alias("_suid"),
                         *[F.col(c).alias(f"Studies__{c}") for c in INVENTORY_STUDY_COLUMNS])
     se = series.select(F.col("studyinstanceuid").alias("_se_suid"),
                        *[F.col(c).alias(f"Series__{c}") for c in INVENTORY_SERIES_COLUMNS])
     p = patients.select("patient_id", "patient_name", "patient_sex")
-    joined = (p.join(st, p["patient_id"] == st["_pid"], "left")
+    joined = (p.join(st, p["patient_id"] == st["_pid"])
               .join(se, F.col("_suid") == F.col("_se_suid"), "left"))
+    alone = p.join(studies.select("patient_id"), "patient_id", "left_anti")
+    joined = joined.unionByName(alone, allowMissingColumns=True)
     return joined.select("patient_id", "patient_name", "patient_sex",
                          *[f"Studies__{c}" for c in INVENTORY_STUDY_COLUMNS],
                          *[f"Series__{c}" for c in INVENTORY_SERIES_COLUMNS])

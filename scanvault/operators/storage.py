@@ -104,25 +104,22 @@ def missing_slices(verdicts: DataFrame) -> DataFrame:
                     F.col("stored").alias("downloaded_num_images")))
 
 
+def _with_folder(patients: DataFrame, studies: DataFrame, series: DataFrame) -> DataFrame:
+    """All series rows, with the patient and series name of their folder (``_patient`` NULL if not catalogued)."""
+    st = catalogued_studies(studies.select("studyinstanceuid", "patient_id"), patients).withColumnRenamed("patient_id", "_patient")
+    return series.withColumn("_name", series_name("seriesdescription")).join(st, "studyinstanceuid", "left")
+
+
 def apply_validation(patients: DataFrame, studies: DataFrame, series: DataFrame,
                      verdicts: DataFrame, now) -> DataFrame:
     """Next series catalog with verdicts written on every series of the patient with
     that series name, downloaded or not; other series keep their values."""
-    ts = ntz_literal(now)
-    named = series_with_patient(patients, studies, series, "series_id", "seriesdescription") \
-        .select("series_id", "patient_id", "series_name")
-    hits = (named.join(verdicts.filter(F.col("verdict").isNotNull())
-                       .select("patient_id", "series_name", "verdict"),
-                       ["patient_id", "series_name"])
-            .select("series_id", F.col("verdict").alias("_verdict")))
-    j = series.join(hits, "series_id", "left")
-    hit = F.col("_verdict").isNotNull()
-    return j.select(*[
-        F.when(hit, F.col("_verdict")).otherwise(F.col("validation")).alias("validation")
-        if c == "validation" else
-        F.when(hit, ts).otherwise(F.col("date_modified")).alias("date_modified")
-        if c == "date_modified" else F.col(c)
-        for c in series.columns])
+    given = verdicts.filter(F.col("verdict").isNotNull()).select(
+        F.col("patient_id").alias("_patient"), F.col("series_name").alias("_name"), "verdict")
+    hit = F.col("verdict").isNotNull()
+    return _with_folder(patients, studies, series).join(given, ["_patient", "_name"], "left").withColumns({
+        "validation": F.coalesce("verdict", "validation"),
+        "date_modified": F.when(hit, ntz_literal(now)).otherwise(F.col("date_modified"))}).select(*series.columns)
 
 
 def missing_objects(objects: DataFrame, stored: DataFrame) -> DataFrame:
@@ -145,12 +142,11 @@ def reopen_validation(patients: DataFrame, studies: DataFrame, series: DataFrame
     A folder holds all series of a patient with the same name, so all of them lose their
     verdict (``date_modified = now``).
     """
-    named = series_with_patient(patients, studies, series, "series_id", "seriesdescription").select(
-        "series_id", "patient_id", "series_name")
-    folders = named.join(repaired.select("series_id"), "series_id", "left_semi").select("patient_id", "series_name").distinct()
-    again = named.join(folders, ["patient_id", "series_name"], "left_semi").select("series_id", F.lit(True).alias("_again"))
-    hit = F.coalesce("_again", F.lit(False))
-    return series.join(again, "series_id", "left").withColumns({
+    some = series.join(repaired.select("series_id"), "series_id", "left_semi")
+    folders = series_with_patient(patients, studies, some, "seriesdescription").select(
+        F.col("patient_id").alias("_patient"), F.col("series_name").alias("_name"), F.lit(True).alias("_again")).distinct()
+    hit = F.col("_again").isNotNull()
+    return _with_folder(patients, studies, series).join(folders, ["_patient", "_name"], "left").withColumns({
         "validation": F.when(~hit, F.col("validation")),
         "date_modified": F.when(hit, ntz_literal(now)).otherwise(F.col("date_modified"))}).select(*series.columns)
 

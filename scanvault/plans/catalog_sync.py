@@ -29,9 +29,9 @@ def feed_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_series_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest matching series response per series instance UID."""
-    latest = feeds.latest_series_responses(Tables(spark, tables_dir).series_feed)
-    return latest.select("seq", "studyinstanceuid", "seriesinstanceuid", "numberofimages",
-                         "seriesdescription", "received_at")
+    columns = ["seq", "studyinstanceuid", "seriesinstanceuid", "numberofimages", "seriesdescription", "received_at"]
+    feed = Tables(spark, tables_dir).series_feed.select("status", *columns)
+    return feeds.latest_series_responses(feed).select(*columns)
 
 
 def studies_of_catalogued_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,11 +83,13 @@ def series_catalog_sync(spark: SparkSession, tables_dir: str, now=RUN_CLOCK,
                         out: str | None = None) -> DataFrame:
     """Upsert typed series responses of catalogued studies and write the next version.
 
-    New series get serial ids above every existing one; known ids never change.
+    New series get serial ids above every existing one; known ids never change. The newest
+    responses are written once, as updates, inserts and their numbers all need them.
     """
     t = Tables(spark, tables_dir)
     current = t.series_catalog
-    upserted = merge.upsert_series(current, feeds.kept_series(t.series_feed, t.study_catalog), now)
+    kept = write_version(feeds.kept_series(t.series_feed, t.study_catalog), new_output_dir(spark, "series_responses"))
+    upserted = merge.upsert_series(current, kept, now)
     nxt = merge.assign_series_ids(upserted, current)
     return write_version(nxt, out or new_output_dir(spark, "series_catalog"),
                          ("studyinstanceuid", "seriesinstanceuid"))
