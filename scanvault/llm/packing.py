@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -18,7 +19,17 @@ from scanvault.session import new_output_dir, ship_package
 
 LENGTH = 4096
 END_ID = 2
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """A tokenizer and the ids of words it has encoded, for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column: str = "doc_id",
@@ -27,19 +38,16 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
 
     ``part`` numbers the partition that wrote the row and ``before`` counts the partition's
     ids ahead of it. ``vocabulary`` is the text of a tokenizer file that drops white space and
-    encodes words one by one, so each task encodes a word once and remembers its ids.
+    encodes words one by one, so each Python worker encodes a word once and remembers its ids.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, known = encoder(shared.value)
         part, total = TaskContext.get().partitionId(), 0
-        known, end = {}, np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in bounded(batches, limit=1 << 20):
             texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
             if len(known) > REMEMBERED_WORDS:
