@@ -1,9 +1,10 @@
 """Groups of documents that share most of their word 5-grams.
 
-An exact similarity join: with the n-grams of all texts in one order, the rare ones first,
-two similar texts share one of their first n-grams (prefix filter; Chaudhuri, Ganti and
-Kaushik, 2006). Texts made of common n-grams are compared pack by pack, so that a large
-group gives counts and a few links for each pair of packs, not a row for each pair of texts.
+MinHash signatures are cut into the paths of several prefix tries (LSH forest; Bawa, Condie and
+Ganesan, 2005). Matched prefixes are shortened until pairs at the limit share one in some trie
+as often as wanted; texts that do are compared on their full sets. Texts are compared pack by
+pack, so that a large group gives counts and a few links for each pair of packs, not a row for
+each pair of texts.
 """
 
 from __future__ import annotations
@@ -12,22 +13,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from scanvault.llm.batches import bounded
-from scanvault.llm.blocks import buckets_for, member
 from scanvault.llm.components import components, written
 from scanvault.llm.sequences import mixed, text_bytes, window_hashes, word_hashes, word_spans
 from scanvault.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
-#: An n-gram is common if this many of the sampled texts have it.
-SAMPLED_TEXTS, COMMON = 20_000, 10
+#: How likely a pair right at the limit is found; more similar pairs are missed still less.
+RECALL = 0.9999
+TREES, DEPTH = 32, 12
 #: The n-grams of a pack; each text counts as ``TEXT_GRAMS`` more, which bounds their number.
-PACK_GRAMS, TEXT_GRAMS = 1 << 14, 100
+PACK_GRAMS, TEXT_GRAMS = 1 << 16, 100
 COLUMNS = 4096
 
 
@@ -54,9 +56,32 @@ def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return values, np.searchsorted(owner, np.arange(len(size) + 1))
 
 
+def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
+    """Shorten the prefix from ``depth`` values until pairs of this similarity share one in some trie often enough."""
+    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
+        depth -= 1
+    return depth
+
+
+def prefixes(values: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each non-empty set's first ``length`` MinHash values in each trie; sets begin at ``first``."""
+    values = (values >> np.uint64(32)).astype(np.uint32)
+    seeds = mixed(np.arange(2 * TREES * length), 9).astype(np.uint32).reshape(TREES, length, 2)
+    out, scratch = np.zeros((len(first), TREES), np.uint64), np.empty_like(values)
+    for tree in range(TREES):
+        path = np.full(len(first), tree, np.uint64)
+        for flip, factor in seeds[tree]:
+            np.bitwise_xor(values, flip, out=scratch)
+            np.multiply(scratch, factor | np.uint32(1), out=scratch)
+            path = mixed(path ^ np.minimum.reduceat(scratch, first).astype(np.uint64), 10)
+        out[:, tree] = path
+    return out.view(np.int64)
+
+
 def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
-    """The rows of ``docs`` (``doc``) with a number, the sorted n-grams, their count and digest."""
+    """The rows of ``docs`` (``doc``) with a number, the size and digest of their n-gram set and its prefixes."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"))
+    length = shortest_prefix()
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
@@ -64,116 +89,37 @@ def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
             values, first = shingles(batch["text"])
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values, seed))]) for seed in (3, 4)]
             digest = np.stack([s[first[1:]] - s[first[:-1]] for s in sums], axis=1)
+            size = np.diff(first)
+            full = np.flatnonzero(size)
+            paths = prefixes(values, first[:-1][full], length) if len(full) else np.zeros(0, np.int64)
+            ends = np.concatenate([[0], np.cumsum(size > 0)]) * TREES
             yield pa.record_batch({
                 "doc": batch["doc"], "row": pa.array(np.arange(number, number + batch.num_rows)),
-                "digest": pa.array([x.tobytes() for x in digest], pa.binary()),
-                "n": pa.array(np.diff(first), pa.int64()),
-                "grams": pa.array([values[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())})
+                "digest": pa.array([x.tobytes() for x in digest], pa.binary()), "n": pa.array(size, pa.int64()),
+                "paths": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(paths.ravel()))})
             number += batch.num_rows
 
-    schema = rows.select("doc").schema.add("row", "long").add("digest", "binary").add("n", "long").add("grams", "binary")
+    schema = rows.select("doc").schema.add("row", "long").add("digest", "binary").add("n", "long").add(
+        "paths", ArrayType(LongType()))
     return written(rows.mapInArrow(sketch, schema), "sketches")
 
 
-def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all rows and the index of each row's first."""
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.uint64), np.cumsum([0, *(len(v) // 8 for v in values)])
+def packs_and_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal sets (``row``, ``n``, ``paths``) that share a prefix with others into packs (``row``, ``pack``).
 
-
-def common_grams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Common n-grams in order and how many sampled texts have each.
-
-    They only set the order of n-grams and the packs: any sample gives the same links.
+    A set goes with the prefix that most sets share, so a large group falls into few packs of
+    bounded size. Also returns the distinct pairs (``a < b``) of packs that share a prefix.
     """
-    share = max(1, texts.count() // SAMPLED_TEXTS)
-
-    def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "grams"):
-            values, counts = np.unique(unpacked(batch["grams"])[0], return_counts=True)
-            yield pa.record_batch({"gram": pa.array(values.view(np.int64)), "n": pa.array(counts)})
-
-    sample = texts.where(F.pmod(F.xxhash64("row"), F.lit(share)) == 0).select("grams")
-    counts = sample.mapInArrow(single, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= COMMON).toArrow()
-    grams, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
-
-
-def _packs(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Add ``pack``: texts that are mostly common n-grams share it if the least of these is the same."""
-    def key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "grams"):
-            values, first = unpacked(batch["grams"])
-            known = member(values, common.value[0])
-            sums = np.concatenate([[0], np.cumsum(known)])
-            most = 2 * (sums[first[1:]] - sums[first[:-1]]) >= np.diff(first)
-            least = np.append(values[known], np.uint64(0))[sums[first[:-1]]].view(np.int64)
-            yield pa.record_batch({**{c: batch[c] for c in ("row", "n", "grams")},
-                                   "key": pa.array(least, mask=~most)})
-
-    keyed = written(texts.mapInArrow(key, "row bigint, n bigint, grams binary, key bigint"), "keys")
-    sizes = keyed.where("key is not null").groupBy("key").agg(F.sum(F.col("n") + TEXT_GRAMS).alias("size"))
-    parts = sizes.select("key", F.ceil(F.col("size") / PACK_GRAMS).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
-    pack = F.when(F.col("key").isNull(), F.col("row")).otherwise(F.xxhash64("key", part))
-    return written(keyed.join(F.broadcast(parts), "key", "left").select("row", "n", "grams", pack.alias("pack")), "packs")
-
-
-def candidates(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Distinct pairs (``a < b``) of packs with texts that share one of their first n-grams."""
-    total = texts.agg(F.sum("n")).first()[0] or 0
-    buckets = buckets_for(int(total * (1 - SIMILARITY)) + 1)
-    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
-
-    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = common.value
-        for batch in bounded(batches, "grams", 16 << 20):
-            values, first = unpacked(batch["grams"])
-            size = np.diff(first)
-            owner = np.repeat(np.arange(len(size)), size)
-            level = np.zeros(len(values), np.int64)
-            known = member(values, grams)
-            level[known] = counts[np.searchsorted(grams, values[known])]
-            order = np.lexsort((level, owner))  # stable: equal levels stay in the order of their hashes
-            place = np.arange(len(values)) - first[owner]
-            chosen = place <= (size - np.ceil(SIMILARITY * size))[owner]
-            values, pack = values[order][chosen], batch["pack"].to_numpy()[owner[chosen]]
-            order = np.argsort(values)
-            values, pack = values[order], pack[order]
-            cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
-            yield pa.record_batch({
-                "bucket": pa.array(np.arange(buckets), pa.int32()),
-                "grams": pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "packs": pa.array([pack[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = [(g, p) for b in batches for g, p in zip(b["grams"].to_pylist(), b["packs"].to_pylist())]
-        grams = np.frombuffer(b"".join(g for g, _ in sent), np.uint64)
-        packs = np.frombuffer(b"".join(p for _, p in sent), np.int64)
-        if not len(grams):
-            return
-        order = np.argsort(grams)
-        grams, packs = grams[order], packs[order]
-        same = grams[1:] == grams[:-1]
-        some = np.append(same, False) | np.append(False, same)
-        grams, packs = grams[some], packs[some]
-        order = np.lexsort((packs, grams))
-        grams, packs = grams[order], packs[order]
-        fresh = np.ones(len(grams), dtype=bool)
-        fresh[1:] = (grams[1:] != grams[:-1]) | (packs[1:] != packs[:-1])
-        grams, packs = grams[fresh], packs[fresh]
-        at, lag = np.arange(len(grams)), 1
-        while len(at):
-            at = at[at + lag < len(grams)]
-            at = at[grams[at] == grams[at + lag]]
-            pairs = np.unique(np.stack([packs[at], packs[at + lag]], axis=1), axis=0)
-            yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-            lag += 1
-
-    sent = texts.select("pack", "grams").mapInArrow(prefixes, "bucket int, grams binary, packs binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(meet, "a bigint, b bigint").distinct()
+    leaves = sets.select("row", "n", F.explode("paths").alias("path"))
+    runs = leaves.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+    met = written(leaves.join(runs, "path"), "runs")
+    home = met.groupBy("row").agg(F.max(F.struct("size", "path"))["path"].alias("home"), F.max("n").alias("n"))
+    parts = home.groupBy("home").agg(F.ceil(F.sum(F.col("n") + TEXT_GRAMS) / PACK_GRAMS).alias("parts"))
+    pack = F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts"))
+    dealt = written(home.join(parts, "home").select("row", pack.alias("pack")), "dealt")
+    places = met.select("row", "path").join(dealt, "row").select("path", "pack").distinct()
+    pairs = places.withColumnRenamed("pack", "a").join(places.withColumnRenamed("pack", "b"), "path").where("a < b")
+    return dealt, pairs.select("a", "b").distinct()
 
 
 def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
@@ -208,42 +154,43 @@ def linked(rows: np.ndarray, links: np.ndarray) -> np.ndarray:
         low = least
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare all texts of each pair of packs and of each pack by itself.
+def verified(dealt: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare all texts (``row``, ``text``) of each pair of packs and of each pack by itself.
 
     Returns for each text with links its row ``a``, a row ``b`` that it is connected to and
     the number ``n`` of its links there.
     """
-    packs = written(texts.groupBy("pack").agg(F.collect_list("row").alias("rows"), F.collect_list("grams").alias("grams")),
-                    "packs")
-    sides = [packs.select(F.col("pack").alias(c), F.col("rows").alias(f"rows_{c}"), F.col("grams").alias(f"grams_{c}"))
-             for c in "ab"]
-    among = packs.where(F.size("rows") > 1).select(F.col("pack").alias("a"), F.col("pack").alias("b"))
+    packs = written(texts.join(dealt, "row").groupBy("pack").agg(
+        F.collect_list(F.struct("row", "text")).alias("texts")), "packs")
+    sides = [packs.select(F.col("pack").alias(c), F.col("texts").alias(f"texts_{c}")) for c in "ab"]
+    alone = sides[0].where(F.size("texts_a") > 1).select("texts_a", F.lit(None).cast(packs.schema["texts"].dataType).alias("texts_b"))
+
+    def unpacked(side: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+        values, first = shingles(side.values.field("text"))
+        return side.values.field("row").to_numpy(), [values[s:e] for s, e in zip(first, first[1:])]
+
+    def links_of(a: pa.ListScalar, b: pa.ListScalar) -> np.ndarray:
+        rows, x = unpacked(a)
+        others, y = unpacked(b) if b.is_valid else (rows, x)
+        size_x, size_y = np.array(list(map(len, x)))[:, None], np.array(list(map(len, y)))[None, :]
+        if not (np.minimum(size_x, size_y) >= SIMILARITY * np.maximum(size_x, size_y)).any():
+            return np.zeros((3, 0), np.int64)
+        both = shared_counts(x, y)
+        links = both >= SIMILARITY * (size_x + size_y - both)
+        if b.is_valid:
+            rows = np.concatenate([rows, others])
+            links = np.block([[np.zeros((len(x), len(x)), bool), links], [links.T, np.zeros((len(y), len(y)), bool)]])
+        else:
+            np.fill_diagonal(links, False)
+        n = links.sum(axis=1)
+        return np.stack([rows, linked(rows, links), n])[:, n > 0]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((3, 0), np.int64)]
-            for i in range(batch.num_rows):
-                alone = batch["a"][i].as_py() == batch["b"][i].as_py()
-                x, y = ([np.frombuffer(g, np.uint64) for g in batch[f"grams_{c}"][i].as_py()] for c in "ab")
-                size_x, size_y = np.array(list(map(len, x)))[:, None], np.array(list(map(len, y)))[None, :]
-                if not (np.minimum(size_x, size_y) >= SIMILARITY * np.maximum(size_x, size_y)).any():
-                    continue
-                both = shared_counts(x, y)
-                links = both >= SIMILARITY * (size_x + size_y - both)
-                if alone:
-                    np.fill_diagonal(links, False)
-                if not links.any():
-                    continue
-                rows = np.array(batch["rows_a"][i].as_py())
-                if not alone:
-                    rows = np.concatenate([rows, batch["rows_b"][i].as_py()])
-                    links = np.block([[np.zeros((len(x), len(x)), bool), links], [links.T, np.zeros((len(y), len(y)), bool)]])
-                n = links.sum(axis=1)
-                found.append(np.stack([rows, linked(rows, links), n])[:, n > 0])
-            yield pa.record_batch(dict(zip("abn", map(pa.array, np.concatenate(found, axis=1)))))
-
-    wanted = pairs.union(among).join(sides[0], "a").join(sides[1], "b")
+            for a, b in zip(batch["texts_a"], batch["texts_b"]):
+                yield pa.record_batch(dict(zip("abn", map(pa.array, links_of(a, b)))))
+
+    wanted = pairs.join(sides[0], "a").join(sides[1], "b").select("texts_a", "texts_b").union(alone)
     return written(wanted.mapInArrow(compare, "a bigint, b bigint, n bigint"), "links")
 
 
@@ -257,15 +204,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Texts without words, null included, form one group; repeated rows are copies of each
     other; null ids count only if a group has no other; an input column ``near`` is replaced.
+    Very long texts are compared whole. A pair right at the limit is found with a chance of ``RECALL``.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     sketches = _sketches(docs.drop("near"), text_column)
     texts = written(sketches.groupBy("digest").agg(F.min("row").alias("row"), F.min(f"doc.{id_column}").alias("low")), "texts")
-    sets = sketches.where("n > 0").select("row", "n", "grams").join(texts.select("row"), "row", "left_semi")
-    common = spark.sparkContext.broadcast(common_grams(sets))
-    sets = _packs(sets, common)
-    links = verified(candidates(sets, common), sets)
+    sets = sketches.where("n > 0").join(texts.select("row"), "row", "left_semi")
+    dealt, pairs = packs_and_pairs(sets.select("row", "n", "paths"))
+    links = verified(dealt, pairs, sketches.select("row", F.col(f"doc.{text_column}").cast("string").alias("text")))
     roots = components(links.select("a", "b"))
 
     counts = links.groupBy(F.col("a").alias("row")).agg(F.sum("n").alias("n_links"))

@@ -92,6 +92,28 @@ def test_links_within_a_group_are_all_counted(documents, prose):
     assert [r.near.n_links for r in out] == [7] * 9
 
 
+def test_classes_and_links_equal_a_comparison_of_all_pairs(documents, prose):
+    rng, texts = np.random.default_rng(4), []
+    for size in (6, 12, 40, 150):
+        base = prose(size).split()
+        for changes in range(25):
+            words = list(base)
+            for place in rng.choice(size, min(size, changes * size // 150), replace=False):
+                words[place] = f"new{rng.integers(50)}"
+            texts.append(" ".join(words))
+    texts += [prose(30), texts[3], None, prose(40_000)]
+    grams = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in ((t or "").split() for t in texts)]
+    known = {frozenset(g) for g in grams}
+    alike = {g: {h for h in known if g != h and len(g & h) >= 0.8 * len(g | h)} for g in known}
+    out = {r.doc_id: r.near for r in near_duplicate_classes(documents(texts)).collect()}
+    for i, own in enumerate(map(frozenset, grams)):
+        group, fresh = {own}, {own}
+        while fresh:
+            fresh = set().union(*(alike[g] for g in fresh)) - group
+            group |= fresh
+        assert (out[i].class_id, out[i].n_links) == (min(j for j, g in enumerate(grams) if g in group), len(alike[own]))
+
+
 def test_benchmark_items_are_found_after_edits(spark, documents, prose):
     item = prose(40)
     words = item.split()
