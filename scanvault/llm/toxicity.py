@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ ugly vermin worthless
 FUZZY_LENGTH = 5
 WINDOW = 10
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 200
 QUOTES = np.isin(np.arange(256), list(b"\"'`"))
 
 
@@ -104,18 +104,26 @@ def features(column: pa.Array, steps: np.ndarray, ends: np.ndarray) -> np.ndarra
     return out
 
 
-def telling_terms(examples: DataFrame, most: int = MAX_TERMS) -> list[str]:
+def telling_terms(examples: DataFrame) -> list[str]:
     """Words of toxic examples (``text``, ``toxic``) that clean ones hardly use, the commonest first.
 
-    A word needs at least five toxic texts, a fiftieth of all of them and nine in ten of its own.
+    Three in four of a word's texts must be toxic, and so many of them that chance (the Chernoff
+    bound) would bring less than one of all words that far. What counts is the word's own
+    texts, so that a language with few examples gets its terms too.
     """
     texts = examples.dropDuplicates(["text"])
-    toxic = texts.where("toxic = 1").count()
+    share = texts.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return []
     words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), " "))
-    counts = texts.select("toxic", F.explode(words).alias("word")).where("length(word) > 3").groupBy("word").agg(
+    counts = texts.select("toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(
         F.sum("toxic").alias("n"), F.count("*").alias("all"))
-    told = counts.where((F.col("n") >= max(5, toxic / 50)) & (F.col("n") >= 0.9 * F.col("all")))
-    return [r.word for r in told.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = written(counts, "words")
+    clean = F.col("all") - F.col("n")
+    surprise = F.col("n") * F.log(F.col("n") / F.col("all") / share) + F.when(
+        clean > 0, clean * F.log(clean / F.col("all") / (1 - share))).otherwise(0)
+    told = counts.where((F.col("n") >= 0.75 * F.col("all")) & (F.col("n") > share * F.col("all")))
+    return [r.word for r in told.where(surprise > log(max(counts.count(), 1))).orderBy(F.desc("n"), "word").collect()]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, lexicon: list[str] = LEXICON,
