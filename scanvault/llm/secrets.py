@@ -20,6 +20,9 @@ from scanvault.session import ship_package
 
 #: What may be a credential: a long run of the characters that keys are written in.
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.~-]{16,}")
+#: What else may be one: the value given to a password, token or the like, quoted or not.
+ASSIGNED = re.compile(r"""(?ix) (?:token|secret|passw(?:or)?d|passphrase|pwd|api[ _-]?key|access[ _-]?key|auth|credentials?|private[ _-]?key)
+    ["']? \s{0,3} (?:=|:|:=|=>) \s{0,3} (?: "([^"\s]{6,})" | '([^'\s]{6,})' | ([^\s"']{5,}[^\s"'.,;:)\]}>]) )""")
 CONTEXT = 40
 MASK = "[SECRET]"
 
@@ -42,6 +45,18 @@ table template test text time title token type update upload user value version
 PART = re.compile("|".join(sorted(PARTS, key=len, reverse=True)))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all that may be a credential, in order and apart from each other."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    out, at = [], 0
+    for start, end in (m.span() for m in CANDIDATE.finditer(text)):
+        while at < len(assigned) and assigned[at][1] <= start:
+            at += 1
+        if at == len(assigned) or assigned[at][0] >= end:
+            out.append((start, end))
+    return sorted(out + assigned)
+
+
 def features(before: str, value: str, after: str) -> list[float]:
     """Numbers on a candidate and its neighbours: length, character changes, known parts, path, words nearby."""
     size = len(value)
@@ -51,7 +66,7 @@ def features(before: str, value: str, after: str) -> list[float]:
     vowels = sum(map(value.lower().count, "aeiou"))
     return [
         size, changes / size, known / size, kinds.count("0") / size, kinds.count("A") / size, vowels / size,
-        len(set(value)) / min(size, 64), value.count("/") + value.count("."), value.count("-") + value.count("_"),
+        len(set(value)) / min(size, 64), sum(not c.isalnum() and c not in "/.-_" for c in value), value.count("/") + value.count("."), value.count("-") + value.count("_"),
         bool(HINTS.search(before)), bool(PUBLIC.search(before)), bool(re.search(r"[=:]\s*[\"']?$", before)),
         after[:1] in ("'", '"') and before[-1:] == after[:1],
     ]
@@ -79,6 +94,21 @@ def example_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, str, str,
     def word() -> str:
         return "".join(rng.choices(syllables, k=rng.randint(6, 14)))
 
+    def password() -> str:
+        if rng.random() < 0.4:
+            return "".join(rng.choices(rng.choice(alphabets), k=rng.randint(8, 16)))
+        start = list("".join(rng.choices(syllables, k=rng.randint(2, 4))))
+        start[0] = start[0].upper() if rng.random() < 0.7 else start[0]
+        for _ in range(rng.randint(0, 2)):
+            start[rng.randrange(len(start))] = rng.choice(string.digits)
+        return "".join(start) + "".join(rng.choices("!$&@#%*?+", k=rng.randint(0, 2))) + str(rng.randrange(1, 10**4))
+
+    def plain() -> str:
+        return rng.choice([
+            rng.choice(PARTS), word()[:rng.randint(6, 12)], word()[:rng.randint(6, 12)].capitalize(), "_".join(rng.choices(PARTS, k=2)),
+            ".".join(rng.choices(PARTS, k=2)), "${" + rng.choice(PARTS).upper() + "}", "<" + rng.choice(PARTS) + ">",
+            rng.choice(PARTS) + "()", "*" * rng.randint(6, 12), rng.choice(["Bearer", "required", "undefined", "optional"])])
+
     harmless = [
         word, word, lambda: word().capitalize() + rng.choice([".", "", "..."]), lambda: word().upper(),
         lambda: "".join(p.capitalize() for p in rng.choices(PARTS, k=4)), lambda: "_".join(rng.choices(PARTS, k=4)),
@@ -93,7 +123,9 @@ def example_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, str, str,
         quote = rng.choice(["", '"', "'"])
         assign = rng.choice([" = ", "=", ": ", " "]) + quote
         if i % 2:
-            out.append((f"{lead} {rng.choice(hints)}{assign}", key(), quote + " ", 1))
+            out.append((f"{lead} {rng.choice(hints)}{assign}", password() if i % 6 == 1 else key(), quote + " ", 1))
+        elif i % 6 == 0:
+            out.append((f"{lead} {rng.choice(hints)}{assign}", plain(), quote + " ", 0))
         elif rng.random() < 0.25:
             public = "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64])))
             out.append((f"{lead} {rng.choice(['commit', 'sha256', 'md5', 'checksum', 'revision'])}{assign}", public, quote + " ", 0))
@@ -113,6 +145,8 @@ def fit_filter(findings: Iterable[tuple[str, str, str, int]] | None = None) -> F
 def find_secrets(docs: DataFrame, judge: Forest, least: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add ``secrets``, an array of structs (``start``, ``length``, ``score``), and ``masked``.
 
+    A run of 16 or more characters that keys are written in is judged wherever it stands, and
+    a value of six or more characters of any kind after words such as ``password =``.
     Places count characters from 0; ``masked`` is the text with every secret replaced by a
     mark. All columns of ``docs`` stay, but for earlier ones of these two names. Null texts
     stay null and have no secrets, as empty ones; each row is judged by itself, so repeated
@@ -127,7 +161,7 @@ def find_secrets(docs: DataFrame, judge: Forest, least: float = 0.5, text_column
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             texts = batch["text"].to_pylist()
-            spots = [(i, m.start(), m.end()) for i, t in enumerate(texts) if t for m in CANDIDATE.finditer(t)]
+            spots = [(i, a, b) for i, t in enumerate(texts) if t for a, b in candidates(t)]
             table = [features(texts[i][max(0, a - CONTEXT):a], texts[i][a:b], texts[i][b:b + 1]) for i, a, b in spots]
             scores = shared.value.scores(np.array(table, dtype=float)) if table else []
             found = [[] for _ in texts]
