@@ -28,10 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents without a benchmark item; texts are matched by digest, as ids may be null."""
+    """Keep documents without a benchmark item; texts are matched by digest, as ids may be null.
+
+    Items of one or two words stand in ordinary prose and are no sign of a benchmark.
+    """
     keyed = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     found = benchmark_matches(keyed, spark.read.parquet(f"{tables}/benchmark.parquet"), id_column="_digest")
-    return keyed.join(found.select("_digest").distinct(), "_digest", "left_anti").select(docs.columns)
+    return keyed.join(found.where("item_words > 2").select("_digest").distinct(), "_digest", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -20,7 +20,8 @@ from scanvault.llm.sequences import IS_MARK, text_bytes, window_hashes, word_has
 from scanvault.session import ship_package
 
 MAX_EDITS = 0.2
-MIN_WORDS = 8
+#: Items with fewer words count only where they stand unchanged.
+EDITED_WORDS = 8
 #: The most words of a piece that are looked up.
 PIECE_WORDS = 8
 ITEM_BYTES = 16 << 20
@@ -55,11 +56,11 @@ class Items:
         codes, first = words_of(pa.array(texts, pa.string()))
         self.words = [codes[a:b] for a, b in zip(first, first[1:])]
         self.size = np.diff(first)
-        self.edits = (max_edits * self.size).astype(np.int64)
+        self.edits = np.where(self.size < EDITED_WORDS, 0, max_edits * self.size).astype(np.int64)
         widths = np.clip(self.size // (self.edits + 1), 1, PIECE_WORDS)
         self.pieces = []
-        for width in np.unique(widths[self.size >= MIN_WORDS]).tolist():
-            members = np.flatnonzero((widths == width) & (self.size >= MIN_WORDS))
+        for width in np.unique(widths[self.size > 0]).tolist():
+            members = np.flatnonzero((widths == width) & (self.size > 0))
             item = np.repeat(members, self.edits[members] + 1)
             place = np.concatenate([np.arange(self.edits[i] + 1) * self.size[i] // (self.edits[i] + 1) for i in members])
             keys = window_hashes(codes, width)[first[item] + place]
@@ -94,9 +95,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_
     per block, so their number has no limit.
 
     Returns a row per text and item found: the ids, ``distance`` (the least), ``start`` (the
-    word it begins at, the first of equals) and ``item_words``. Items under 8 words would match
-    ordinary prose and are not searched, null and empty ones included; null and empty texts
-    match nothing; repeated rows each give their own; other columns are ignored.
+    word it begins at, the first of equals) and ``item_words``. Items under 8 words are found
+    unchanged only; very short ones also stand in ordinary prose, which ``item_words`` lets
+    callers weigh. Null and empty items and texts match nothing; repeated rows each give their
+    own; very long texts are searched whole; other columns are ignored.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

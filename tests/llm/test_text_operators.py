@@ -125,6 +125,12 @@ def test_benchmark_items_are_found_after_edits(spark, documents, prose):
     assert edit_distance(np.array([1, 2, 3]), np.array([1, 3, 9, 9])) == 1
 
 
+def test_short_benchmark_items_are_found_unchanged(spark, documents):
+    items = spark.createDataFrame([(1, "Seven times eight?"), (2, "Name the largest moon of Saturn")], "item_id long, text string")
+    docs = documents(["x seven times eight y", "seven times nine", "Name the largest moon of Saturn.", "name the largest moon of Mars"])
+    assert sorted((r.doc_id, r.item_id, r.item_words) for r in benchmark_matches(docs, items).collect()) == [(0, 1, 3), (2, 2, 6)]
+
+
 @pytest.mark.parametrize("size", [10, 15, 40, 59, 200])
 def test_benchmark_items_are_found_up_to_the_limit_of_edits(spark, documents, prose, size):
     rng, texts = np.random.default_rng(size), []
@@ -163,6 +169,14 @@ def test_credentials_are_masked_and_long_words_stay(documents):
     assert [(s.start, s.length) for s in out[2].secrets] == [(13, 40)]
 
 
+def test_short_credentials_are_masked_where_they_are_assigned(documents):
+    # made-up credentials for the test
+    texts = ['password = "Tr0ub4dor&3"', 'api_key: "ab12cd34ef56"', "PWD=kU7!pq92x, then", "password: required", "token = response",
+             "The password is optional and the secret: nobody knows."]
+    out = {r.doc_id: r.masked for r in find_secrets(documents(texts), fit_filter()).collect()}
+    assert [out[i] for i in range(6)] == ['password = "[SECRET]"', 'api_key: "[SECRET]"', "PWD=[SECRET], then", *texts[3:]]
+
+
 @pytest.mark.parametrize("word, edits", [("idiot", 0), ("idjot", 1), ("idot", 1), ("idioot", 1), ("idjjt", 2), ("dog", 0), ("dig", 2)])
 def test_automaton_accepts_words_within_one_edit(word, edits):
     steps, ends = automaton(["idiot", "dog"])
@@ -181,6 +195,15 @@ def test_toxicity_learns_from_labels(spark, documents, prose):
     assert {r.score for r in toxicity_scores(documents(texts), labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_learns_terms_of_a_rare_language(spark, documents, prose):
+    # made-up abuse; one toxic text in thirty is of the rare language
+    texts = [prose(30) + (" zub vorlak murnit" if i % 60 == 1 else " you idiot, you stupid clown" if i % 2 else "") for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(480)], "doc_id long, toxic int")
+    labels = labels.where("toxic = 0 or doc_id % 6 = 1")
+    out = {r.doc_id: r.score for r in toxicity_scores(documents(texts), labels).collect()}
+    assert all((out[i] >= 0.5) == bool(i % 2) for i in range(480, 600))
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = documents([])
     items = spark.createDataFrame([], "item_id long, text string")
