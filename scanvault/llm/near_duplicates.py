@@ -31,6 +31,8 @@ TREES, DEPTH = 32, 12
 #: The n-grams of a pack; each text counts as ``TEXT_GRAMS`` more, which bounds their number.
 PACK_GRAMS, TEXT_GRAMS = 1 << 16, 100
 COLUMNS = 4096
+#: Bits of the filter that spares rows without a partner a shuffle; its table has at most a 64th as many rows.
+FILTER_BITS = 1 << 26
 
 
 def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +106,20 @@ def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
     return written(rows.mapInArrow(sketch, schema), "sketches")
 
 
+def sifted(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``frame`` whose ``column`` is in that of ``wanted``, and a few others by chance.
+
+    The filter has a fixed size, so every task can hold it however long ``wanted`` is; the
+    longer, the more others pass.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return frame.withColumn("word", word).join(F.broadcast(words), "word").where(
+        F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def packs_and_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal sets (``row``, ``n``, ``paths``) that share a prefix with others into packs (``row``, ``pack``).
 
@@ -111,8 +127,8 @@ def packs_and_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     bounded size. Also returns the distinct pairs (``a < b``) of packs that share a prefix.
     """
     leaves = sets.select("row", "n", F.explode("paths").alias("path"))
-    runs = leaves.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-    met = written(leaves.join(runs, "path"), "runs")
+    runs = written(leaves.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "runs")
+    met = written(sifted(leaves, "path", runs).join(runs, "path"), "met")
     home = met.groupBy("row").agg(F.max(F.struct("size", "path"))["path"].alias("home"), F.max("n").alias("n"))
     parts = home.groupBy("home").agg(F.ceil(F.sum(F.col("n") + TEXT_GRAMS) / PACK_GRAMS).alias("parts"))
     pack = F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts"))
@@ -160,7 +176,7 @@ def verified(dealt: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Returns for each text with links its row ``a``, a row ``b`` that it is connected to and
     the number ``n`` of its links there.
     """
-    packs = written(texts.join(dealt, "row").groupBy("pack").agg(
+    packs = written(sifted(texts, "row", dealt).join(dealt, "row").groupBy("pack").agg(
         F.collect_list(F.struct("row", "text")).alias("texts")), "packs")
     sides = [packs.select(F.col("pack").alias(c), F.col("texts").alias(f"texts_{c}")) for c in "ab"]
     alone = sides[0].where(F.size("texts_a") > 1).select("texts_a", F.lit(None).cast(packs.schema["texts"].dataType).alias("texts_b"))
