@@ -178,6 +178,7 @@ def verified(dealt: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     packs = written(sifted(texts, "row", dealt).join(dealt, "row").groupBy("pack").agg(
         F.collect_list(F.struct("row", "text")).alias("texts")), "packs")
+    pairs = written(pairs, "pairs")
     sides = [packs.select(F.col("pack").alias(c), F.col("texts").alias(f"texts_{c}")) for c in "ab"]
     alone = sides[0].where(F.size("texts_a") > 1).select("texts_a", F.lit(None).cast(packs.schema["texts"].dataType).alias("texts_b"))
 
@@ -206,7 +207,7 @@ def verified(dealt: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for a, b in zip(batch["texts_a"], batch["texts_b"]):
                 yield pa.record_batch(dict(zip("abn", map(pa.array, links_of(a, b)))))
 
-    wanted = pairs.join(sides[0], "a").join(sides[1], "b").select("texts_a", "texts_b").union(alone)
+    wanted = pairs.join(sifted(sides[0], "a", pairs), "a").join(sifted(sides[1], "b", pairs), "b").select("texts_a", "texts_b").union(alone)
     return written(wanted.mapInArrow(compare, "a bigint, b bigint, n bigint"), "links")
 
 
