@@ -44,8 +44,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut the remaining documents into sequences of 4096 token ids."""
-    return pack(docs, word_vocabulary())
+    """Cut the remaining documents into sequences of 4096 token ids.
+
+    Python workers serve all stages, so they remember fewer encoded words than for packing alone.
+    """
+    return pack(docs, word_vocabulary(), remembered_words=150_000)
 
 
 STAGES = [

@@ -33,7 +33,7 @@ def encoder(vocabulary: str) -> tuple[Tokenizer, dict[str, bytes]]:
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column: str = "doc_id",
-              text_column: str = "text") -> DataFrame:
+              text_column: str = "text", remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Token ids of every text, written once: ``id``, ``ids`` (unsigned 32-bit), ``part`` and ``before``.
 
     ``part`` numbers the partition that wrote the row and ``before`` counts the partition's
@@ -50,7 +50,7 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in bounded(batches, limit=1 << 20):
             texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > remembered_words:
                 known.clear()
             fresh = list(set().union(*texts).difference(known))
             for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
@@ -70,7 +70,7 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = END_ID,
-         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+         id_column: str = "doc_id", text_column: str = "text", remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Lay all documents end to end and cut the stream into sequences of ``length`` ids.
 
     The first pass tokenizes and counts ids per partition; the running sum of these counts
@@ -82,7 +82,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = E
     (little-endian unsigned 32-bit). Null and empty texts are the end id alone; repeated
     rows and null ids are packed like others; an empty table gives no rows.
     """
-    rows = tokenized(docs, vocabulary, end_id, id_column, text_column)
+    rows = tokenized(docs, vocabulary, end_id, id_column, text_column, remembered_words)
     sums = rows.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("bigint").alias("n")).orderBy("part").collect()
     base = dict(zip([r.part for r in sums], accumulate([r.n for r in sums], initial=0)))
 
