@@ -8,6 +8,8 @@ therefore costs one entry per block, and nothing is gathered by key on one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +36,8 @@ def buckets_for(entries: int) -> int:
     return int(entries // BUCKET_HASHES) + 1
 
 
-def packed(hashes: np.ndarray, block: int, buckets: int) -> pa.Table:
+def packed(hashes: np.ndarray, block: int, buckets: int,
+           write: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.Table:
     """Rows (bucket, block, hashes) of sorted distinct hashes, cut by hash range."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
@@ -42,7 +45,7 @@ def packed(hashes: np.ndarray, block: int, buckets: int) -> pa.Table:
     return pa.table({
         "_bucket": pa.array(full, pa.int32()),
         "_block": pa.array(np.full(len(full), block), pa.int32()),
-        "hashes": pa.array([hashes[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
+        "hashes": pa.array([write(hashes[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()),
     })
 
 
@@ -93,3 +96,42 @@ def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 def shared_hashes(sent: DataFrame) -> DataFrame:
     """Rows (_block, shared) with the packed hashes that occur in more than one block."""
     return sent.groupBy("_bucket").applyInArrow(_shared, "_block int, shared binary")
+
+
+def gaps(ordered: np.ndarray) -> bytes:
+    """Sorted hashes as differences, all lowest bytes first: the high bytes are zeros, which shuffles compress."""
+    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_gaps(data: bytes) -> np.ndarray:
+    """The sorted hashes that ``gaps`` wrote."""
+    lanes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(lanes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _marks(table: pa.Table) -> pa.Table:
+    """The answer of one bucket: for each block, a bit per hash that says whether another block has it."""
+    sent = [from_gaps(v.as_py()) for v in table["hashes"]]
+    every = np.sort(np.concatenate(sent))
+    repeated = distinct(every[1:][every[1:] == every[:-1]])
+    return pa.table({
+        "_block": table["_block"], "_bucket": table["_bucket"],
+        "n": pa.array([len(x) for x in sent], pa.int32()),
+        "marks": pa.array([np.packbits(member(x, repeated)).tobytes() for x in sent], pa.binary()),
+    })
+
+
+def shared_marks(sent: DataFrame) -> DataFrame:
+    """Rows (_block, _bucket, n, marks) that mark which hashes, packed with ``gaps``, occur in more than one block.
+
+    A bit takes a 64th of a hash, but ``marked`` needs the same distinct hashes again. These must
+    not depend on the order of a block's rows, which can differ each time the block is read.
+    """
+    return sent.groupBy("_bucket").applyInArrow(_marks, "_block int, _bucket int, n int, marks binary")
+
+
+def marked(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Those of a block's sorted distinct hashes that other blocks sent too."""
+    rows = sorted(zip(*(answers[c].to_pylist() for c in ("_bucket", "n", "marks"))))
+    bits = [np.unpackbits(np.frombuffer(marks, np.uint8), count=n) for _, n, marks in rows]
+    return hashes[np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)]

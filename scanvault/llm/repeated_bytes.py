@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanvault.llm.blocks import PACKED, buckets_for, distinct, into_blocks, member, packed, shared_hashes, unpacked
+from scanvault.llm.blocks import PACKED, buckets_for, distinct, gaps, into_blocks, marked, member, packed, shared_marks
 from scanvault.llm.sequences import BYTE_CODES, covered, mixed, text_bytes, window_hashes
 from scanvault.session import ship_package
 
@@ -23,18 +24,24 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - size)], values[width - size:])
 
 
-def anchors(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _whole(offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each place where ``width`` bytes start: whether they end within the same text."""
+    n = max(0, int(offsets[-1]) - width + 1)
+    return np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n) >= width
+
+
+def anchors(codes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of half-width strings, chosen so that equal strings of ``width`` share one.
 
-    A place is chosen if its hash is the least among as many neighbours as start within one
-    string of ``width``; equal strings thus choose alike, and few places are chosen.
+    A string of ``width`` within a text chooses the least hash that starts and ends in it;
+    equal strings thus choose alike, whatever stands around them, and few places are chosen.
     """
     half = width // 2
     hashes = mixed(window_hashes(codes, half))
     near = width - half + 1
     if len(hashes) < near:
         return np.zeros(0, np.int64), hashes[:0]
-    least = _slide(hashes, near, np.minimum)
+    least = np.where(_whole(offsets, width), _slide(hashes, near, np.minimum), np.uint64(0))
     edge = np.zeros(near - 1, dtype=np.uint64)
     at = np.flatnonzero(hashes == _slide(np.concatenate([edge, least, edge]), near, np.maximum))
     return at, hashes[at]
@@ -43,19 +50,18 @@ def anchors(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _repeated(own: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Which hashes of a block occur in other blocks or twice in this one."""
     ordered = np.sort(own)
-    known = np.concatenate([unpacked(answers["shared"]), ordered[1:][ordered[1:] == ordered[:-1]]])
-    return member(own, np.sort(known))
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    return member(own, np.sort(np.concatenate([marked(distinct(own), answers), twice])))
 
 
 def _candidates(codes: np.ndarray, offsets: np.ndarray, answers: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of strings within texts that hold a repeated anchor."""
-    at, hashes = anchors(codes, width)
+    at, hashes = anchors(codes, offsets, width)
     at = at[_repeated(hashes, answers)]
     reach = width - width // 2
-    n = max(0, len(codes) - width + 1)
-    near = covered(at, reach + 1, len(codes) + reach + 1)[reach:reach + n]
-    left = np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n)
-    starts = np.flatnonzero(near & (left >= width))
+    whole = _whole(offsets, width)
+    near = covered(at, reach + 1, len(codes) + reach + 1)[reach:reach + len(whole)]
+    starts = np.flatnonzero(near & whole)
     return starts, window_hashes(codes, width)[starts]
 
 
@@ -78,21 +84,19 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_column: str =
     few, many = buckets_for(total // 40), buckets_for(total // 2)
 
     def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        data, _ = text_bytes(table["text"])
-        return packed(distinct(anchors(BYTE_CODES[data], width)[1]), key[0].as_py(), few)
+        data, offsets = text_bytes(table["text"])
+        return packed(distinct(anchors(BYTE_CODES[data], offsets, width)[1]), key[0].as_py(), few, gaps)
 
     def send_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])
         _, hashes = _candidates(BYTE_CODES[data], offsets, answers, width)
-        return packed(distinct(hashes), key[0].as_py() if len(table) else 0, many)
+        return packed(distinct(hashes), key[0].as_py(), many, gaps)
 
     def strip(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])
-        codes = BYTE_CODES[data]
-        hashes = window_hashes(codes, width)
-        left = np.repeat(offsets[1:], np.diff(offsets))[:len(hashes)] - np.arange(len(hashes))
-        starts = np.flatnonzero(left >= width)
-        gone = covered(starts[_repeated(hashes[starts], answers)], width, len(data))
+        of_strings = answers["strings"]
+        starts, hashes = _candidates(BYTE_CODES[data], offsets, answers.filter(pc.invert(of_strings)), width)
+        gone = covered(starts[_repeated(hashes, answers.filter(of_strings))], width, len(data))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = offsets[:-1][np.diff(offsets) > 0]
@@ -103,10 +107,11 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_column: str =
         return pa.table({"id": table["id"], "n_bytes": pa.array(np.diff(offsets), pa.int64()), "n_removed": removed,
                          "n_spans": spans, "kept": pa.array(kept, pa.binary())})
 
-    known = shared_hashes(blocks.groupBy("_block").applyInArrow(send_anchors, PACKED))
+    known = shared_marks(blocks.groupBy("_block").applyInArrow(send_anchors, PACKED))
     strings = blocks.groupBy("_block").cogroup(known.groupBy("_block")).applyInArrow(send_strings, PACKED)
+    answers = known.withColumn("strings", F.lit(False)).unionAll(shared_marks(strings).withColumn("strings", F.lit(True)))
     kind = rows.schema["id"].dataType.simpleString()
-    return blocks.groupBy("_block").cogroup(shared_hashes(strings).groupBy("_block")).applyInArrow(
+    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
         strip, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary",
     ).withColumnRenamed("id", id_column)
 
