@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from scanvault.operators import archives, catalog, feeds, layout, merge, storage, transfers
+from scanvault.operators import archives, catalog, feeds, layout, merge, server, storage, transfers
 from scanvault.schemas import PATIENT_CATALOG, SERIES_CATALOG, STORED_FILES, STUDY_CATALOG
 
 NOW = dt.datetime(2027, 1, 1)
@@ -223,3 +223,15 @@ def test_requeue_only_long_stalled_series(spark):
     got = {r.series_id: (r.download_status, r.date_modified)
            for r in transfers.requeue_stalled(se, stalled, 24, NOW).collect()}
     assert got == {1: (None, NOW), 2: ("in_progress", OLD), 3: ("complete", OLD)}
+
+
+def test_large_holdings_are_dealt_over_more_tasks(spark, monkeypatch):
+    rows = [("P1", f"1.{i % 40}", f"1.{i % 40}.1", f"1.{i % 40}.1.{i % 1000}", "1.2.840.10008.5.1.4.1.1.2", "Head")
+            for i in range(2000)]
+    held = spark.createDataFrame(rows, "patient_id string, studyinstanceuid string, seriesinstanceuid string, "
+                                       "sopinstanceuid string, sopclassuid string, seriesdescription string")
+    work = held.select("patient_id", "studyinstanceuid", "seriesinstanceuid").distinct()
+    monkeypatch.setattr(server, "OBJECTS_PER_TASK", 50, raising=False)
+    objects = server.accepted_objects(work, held, "/downloads").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.sopinstanceuid for r in objects) == sorted({r[3] for r in rows})
+    assert len({r.task for r in objects}) > 30
