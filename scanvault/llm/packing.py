@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -9,27 +10,71 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scanvault.llm.alignment import byte_level_tokens
 from scanvault.llm.batches import bounded
 from scanvault.session import new_output_dir, ship_package
 
 LENGTH = 4096
 END_ID = 2
 REMEMBERED_WORDS = 800_000
+#: Marks that may follow a plain word; an apostrophe may not, as it begins endings such as 's.
+MARKS = ".,;:!?)"
+
+
+class WordEncoder:
+    """Encodes words and remembers their ids (little-endian unsigned 32-bit) in ``known``."""
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        suffix = json.loads(vocabulary)["model"]["end_of_word_suffix"].encode()
+        ranks = {t.removesuffix(suffix) + b" " if t.endswith(suffix) else t: i for t, i in byte_level_tokens(vocabulary).items()}
+        self.plain = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.is_last = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.is_last[[i for t, i in ranks.items() if t.endswith(b" ")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Add new words to ``known``.
+
+        Most are plain: Latin letters, perhaps with marks behind them. Normalizing only puts those
+        in lower case, so they skip the tokenizer's slow normalizer and are encoded in one go, with a
+        space for the end of a word.
+        """
+        plain, pieces, sizes, others = [], [], [], []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
+                others.append(word)
+                continue
+            plain.append(word)
+            pieces.append(stem)
+            if len(stem) < len(word):
+                pieces.append(word[len(stem):])
+            sizes.append(len(pieces))
+        if plain:
+            ids = self.plain.encode_to_numpy(" ".join(pieces).lower() + " ")
+            ends = 4 * (np.flatnonzero(self.is_last[ids])[np.array(sizes) - 1] + 1)
+            data, start = ids.astype("<u4").tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A tokenizer and the ids of words it has encoded, for all tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(vocabulary)
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column: str = "doc_id",
@@ -37,25 +82,24 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, id_column:
     """Token ids of every text, written once: ``id``, ``ids`` (unsigned 32-bit), ``part`` and ``before``.
 
     ``part`` numbers the partition that wrote the row and ``before`` counts the partition's
-    ids ahead of it. ``vocabulary`` is the text of a tokenizer file that drops white space and
-    encodes words one by one, so each Python worker encodes a word once and remembers its ids.
+    ids ahead of it. ``vocabulary`` is the text of a tokenizer file that drops white space, puts
+    words in lower case and encodes runs of letters and of marks one by one, with a suffix for the
+    end of each; so a Python worker encodes a word once and remembers its ids.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = encoder(shared.value)
+        words = encoder(shared.value)
+        known, end = words.known, np.array([end_id], dtype="<u4").tobytes()
         part, total = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in bounded(batches, limit=1 << 20):
             texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
             if len(known) > remembered_words:
                 known.clear()
-            fresh = list(set().union(*texts).difference(known))
-            for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+            words.learn(set().union(*texts).difference(known))
+            ids = [b"".join(map(known.__getitem__, text)) + end for text in texts]
             before = list(accumulate((len(x) // 4 for x in ids), initial=total))
             total = before.pop()
             yield pa.record_batch({"id": batch["id"], "ids": pa.array(ids, pa.binary()),

@@ -9,7 +9,7 @@ from scanvault.llm import repeated_bytes
 from scanvault.llm.decontamination import benchmark_matches, edit_distance
 from scanvault.llm.licenses import license_scan
 from scanvault.llm.near_duplicates import near_duplicate_classes
-from scanvault.llm.packing import pack, word_vocabulary
+from scanvault.llm.packing import WordEncoder, pack, word_vocabulary
 from scanvault.llm.repeated_bytes import remove_repeated_bytes
 from scanvault.llm.repetition import longest_repeats, repetition_rules
 from scanvault.llm.secrets import find_secrets, fit_filter
@@ -31,6 +31,14 @@ def test_packing_is_gapless_and_keeps_every_id(documents, prose):
     assert got == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
 
 
+def test_words_are_encoded_as_by_the_tokenizer():
+    encoder = WordEncoder(word_vocabulary())
+    words = ["Word", "word,", "ÀÉîßÿ", "Straße...", "end.)", "ª", "µm", "Ÿ", "ẞ", "don't", "a'", "'s", "a1", "...", "", "日本", "x_y", "e\u0301"]
+    encoder.learn(words)
+    assert {w: np.frombuffer(ids, "<u4").tolist() for w, ids in encoder.known.items()} == {
+        w: encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words}
+
+
 def test_longest_repeats_match_a_search_of_all_pairs():
     codes = np.random.default_rng(1).integers(0, 3, 60)
     text = codes.tolist()
