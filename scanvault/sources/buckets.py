@@ -94,15 +94,22 @@ class BucketedVersions:
     def changed_keys(self, version: int) -> DataFrame:
         """Keys that a version inserted or updated (``row_key``, ``change``); only rewritten buckets are compared.
 
-        A key is updated if any column of its rows differs, null and empty text included.
+        A key is updated if any column of its rows differs, null and empty text included. Rows are
+        compared by 96 bits of hashes, so that wide tables need not be shuffled whole.
         """
         earlier = [v for v in self.versions() if v < version]
         if not earlier:
             return self.spark.createDataFrame([], "row_key STRING, change STRING")
         now, before = self.manifest(version), self.manifest(max(earlier))
         only = [b for b in now if now[b] != before.get(b)]
-        new, old = self.read(version, only), self.read(max(earlier), only)
-        changed = new.subtract(old).select(F.col(self.key).alias("row_key")).distinct().filter("row_key is not null")
-        known = old.select(F.col(self.key).alias("row_key"), F.lit(True).alias("_known")).distinct()
-        return changed.join(known, "row_key", "left").select(
-            "row_key", F.when(F.col("_known"), F.lit("updated")).otherwise(F.lit("inserted")).alias("change"))
+        columns = [c for name in self.schema.fieldNames() for c in (F.col(name), F.col(name).isNull())]
+
+        def digests(rows: DataFrame, known: bool) -> DataFrame:
+            return rows.filter(F.col(self.key).isNotNull()).select(
+                F.col(self.key).alias("row_key"), F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"), F.lit(known).alias("known"))
+
+        both = digests(self.read(version, only), False).union(digests(self.read(max(earlier), only), True))
+        rows = both.repartition("row_key").groupBy("row_key", "a", "b").agg(F.bool_or("known").alias("known"))
+        keys = rows.groupBy("row_key").agg(F.bool_and("known").alias("same"), F.bool_or("known").alias("known"))
+        return keys.filter(~F.col("same")).select(
+            "row_key", F.when(F.col("known"), F.lit("updated")).otherwise(F.lit("inserted")).alias("change"))

@@ -38,6 +38,18 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
     assert [tuple(map(tuple, again.changed_keys(v).collect())) for v in (0, 1, 2)] == [(), (("P7", "updated"),), ()]
 
 
+def test_moved_nulls_and_repeated_rows_are_compared(spark):
+    table = BucketedVersions(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "patient_id", PATIENT_CATALOG, buckets=1)
+
+    def rows(*values):
+        return spark.createDataFrame([(*v, None, None) for v in values], PATIENT_CATALOG)
+
+    table.start(rows(("P1", "a", None), ("P2", None, None), ("P3", "a", "b"), ("P3", "a", "b"), (None, "a", None)))
+    new = rows(("P1", None, "a"), ("P2", "", None), ("P3", "a", "b"), ("P4", None, None), ("P4", "a", None), (None, "b", None))
+    table.change(1, new, lambda current: new)
+    assert sorted(map(tuple, table.changed_keys(1).collect())) == [("P1", "updated"), ("P2", "updated"), ("P4", "inserted")]
+
+
 def test_an_interrupted_version_does_not_count(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = BucketedVersions(spark, base, "patient_id", PATIENT_CATALOG, buckets=2)
