@@ -235,3 +235,21 @@ def test_large_holdings_are_dealt_over_more_tasks(spark, monkeypatch):
     objects = server.accepted_objects(work, held, "/downloads").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.sopinstanceuid for r in objects) == sorted({r[3] for r in rows})
     assert len({r.task for r in objects}) > 30
+
+
+def test_many_shuffle_partitions_are_not_joined_into_large_ones(spark, monkeypatch):
+    held = spark.range(4000).select(
+        F.lit("P1").alias("patient_id"), F.format_string("1.%d", F.col("id") % 40).alias("studyinstanceuid"),
+        F.format_string("1.%d.1", F.col("id") % 40).alias("seriesinstanceuid"),
+        F.format_string("1.1.%d", "id").alias("sopinstanceuid"),
+        F.lit("1.2.840.10008.5.1.4.1.1.2").alias("sopclassuid"), F.lit("Head").alias("seriesdescription"))
+    work = held.select("patient_id", "studyinstanceuid", "seriesinstanceuid").distinct()
+    monkeypatch.setattr(server, "OBJECTS_PER_TASK", 100)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        objects = server.accepted_objects(work, held, "/downloads").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(objects) == 4000
+    assert len({r.task for r in objects}) == 40
