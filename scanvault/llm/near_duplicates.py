@@ -225,9 +225,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     ship_package(docs.sparkSession)
     sketches = _sketches(docs.drop("near"), text_column)
-    texts = written(sketches.groupBy("digest").agg(F.min("row").alias("row"), F.min(f"doc.{id_column}").alias("low")), "texts")
-    sets = sketches.where("n > 0").join(texts.select("row"), "row", "left_semi")
-    dealt, pairs = packs_and_pairs(sets.select("row", "n", "paths"))
+    texts = written(sketches.groupBy("digest").agg(
+        F.min("row").alias("row"), F.min(f"doc.{id_column}").alias("low"), F.first("n").alias("n"),
+        F.first("paths").alias("paths")), "texts")
+    dealt, pairs = packs_and_pairs(texts.where("n > 0").select("row", "n", "paths"))
     links = verified(dealt, pairs, sketches.select("row", F.col(f"doc.{text_column}").cast("string").alias("text")))
     roots = components(links.select("a", "b"))
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from scanvault.llm import repeated_bytes
+from scanvault.llm import near_duplicates, repeated_bytes
 from scanvault.llm.decontamination import benchmark_matches, edit_distance
 from scanvault.llm.licenses import license_scan
 from scanvault.llm.near_duplicates import near_duplicate_classes
@@ -100,6 +100,17 @@ def test_links_within_a_group_are_all_counted(documents, prose):
     assert [r.near.n_links for r in out] == [7] * 9
 
 
+def test_signatures_of_distinct_texts_are_not_joined_again(documents, prose, monkeypatch):
+    seen, whole = [], near_duplicates.packs_and_pairs
+    monkeypatch.setattr(near_duplicates, "packs_and_pairs", lambda sets: seen.append(sets) or whole(sets))
+    text = prose(50)
+    near_duplicate_classes(documents([text, prose(50), text, None]))
+    sets, = seen
+    assert sets.count() == 2
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_classes_and_links_equal_a_comparison_of_all_pairs(documents, prose):
     rng, texts = np.random.default_rng(4), []
     for size in (6, 12, 40, 150):
